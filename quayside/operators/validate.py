@@ -23,8 +23,21 @@ def over_width_fields(widths=None, measure: str = "bytes",
     """
     widths = widths or FIELD_WIDTHS
     length = F.octet_length if measure == "bytes" else F.char_length
-    flags = [F.when(length(F.col(f)) > widths[f], F.lit(f)) for f in fields]
-    return F.filter(F.array(*flags), lambda x: x.isNotNull())
+    empty = F.array().cast("array<string>")
+    # A concat of zero- or one-element arrays keeps whole-stage codegen
+    # (a lambda filter would fall back to interpreted evaluation).
+    return F.concat(*[F.when(length(F.col(f)) > widths[f], F.array(F.lit(f))).otherwise(empty)
+                      for f in fields])
+
+
+def any_over_width(widths=None, measure: str = "bytes", fields=STATIC_FIELDS) -> Column:
+    """True when some field is longer than its width (NULL fields pass)."""
+    widths = widths or FIELD_WIDTHS
+    length = F.octet_length if measure == "bytes" else F.char_length
+    cond = F.lit(False)
+    for f in fields:
+        cond = cond | F.coalesce(length(F.col(f)) > widths[f], F.lit(False))
+    return cond
 
 
 def width_check(df: DataFrame, measure: str = "bytes", widths=None,
@@ -44,7 +57,7 @@ def split_by_width(df: DataFrame, measure: str = "bytes", widths=None):
 
 def reject_reason(malformed: Column, mmsi: Column, widths=None) -> Column:
     """The first reason a parsed line cannot be loaded, else NULL."""
-    too_wide = F.size(over_width_fields(widths)) > 0
+    too_wide = any_over_width(widths)
     return (F.when(malformed, "too_many_fields")
              .when(mmsi.isNull(), "missing_mmsi")
              .when(too_wide, "too_wide"))

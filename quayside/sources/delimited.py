@@ -49,8 +49,12 @@ def parse_static_lines(lines: DataFrame, value_col: str = "value",
     ``keep`` names input columns carried through. Malformed rows keep their
     fields too, so callers can split accepted rows from rejects in one pass.
     """
+    # The split is produced by a one-element explode: filters on parsed
+    # fields cannot be pushed below a generator, so the split is computed
+    # once per line instead of being inlined into every later predicate.
     staged = lines.select(*keep, F.col(value_col).alias("_raw"),
-                          pieces(clean_line(F.col(value_col)), sep).alias("_parts"))
+                          F.explode(F.array(pieces(clean_line(F.col(value_col)), sep)))
+                          .alias("_parts"))
     return staged.select(*keep, "_raw", is_malformed(F.col("_parts")).alias("malformed"),
                          *field_columns(F.col("_parts"), keep_empty))
 
