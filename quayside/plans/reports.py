@@ -158,3 +158,15 @@ def reports_per_day_station(spark: SparkSession, folder: str) -> DataFrame:
 def top_reporting_vessels(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 most active vessels, ties at the cut kept."""
     return vessels.top_reporting(_reports(spark, folder))
+
+
+def predict_missing_ship_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted English ship type label for reports without one."""
+    from quayside.operators.predict import predict_missing
+    return predict_missing(delimited.scan_static_records(_lines(spark, folder)))
+
+
+def ship_type_model_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out accuracy of the ship type model against its baseline."""
+    from quayside.operators.predict import evaluate
+    return evaluate(delimited.scan_static_records(_lines(spark, folder)))
