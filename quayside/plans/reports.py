@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from quayside.functions import text as textfn
 from quayside.operators import dedup, files, profile, vessels
 from quayside.operators.validate import reject_reason, width_check
+from quayside.schema import FIELD_WIDTHS as _W
 from quayside.schema import STATIC_FIELDS
 from quayside.sources import delimited
+from quayside.sources.delimited import parsed_lines_sql as _parsed_sql
 from quayside.sources.tables import read_table
 
 
@@ -170,3 +172,142 @@ def ship_type_model_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out accuracy of the ship type model against its baseline."""
     from quayside.operators.predict import evaluate
     return evaluate(delimited.scan_static_records(_lines(spark, folder)))
+
+
+# Reference SQL (DuckDB dialect over the landed tables) stating what the
+# jobs above return; tests compare the Spark results with it.
+
+_F = [f'"{f}"' for f in STATIC_FIELDS]
+_OTHER = [f'"{f}"' for f in STATIC_FIELDS if f != "mmsi"]
+
+
+def _fields_with_clean_mmsi() -> str:
+    return ", ".join(["mmsi_clean AS mmsi"] + _OTHER)
+
+
+def _too_wide_sql(length_fn: str) -> str:
+    items = ", ".join(
+        f"CASE WHEN {length_fn}({'mmsi_clean' if f == 'mmsi' else chr(34) + f + chr(34)}) > {_W[f]} "
+        f"THEN '{f}' END" for f in STATIC_FIELDS)
+    return f"list_filter([{items}], lambda x: x IS NOT NULL)"
+
+
+SCAN_STATIC_RECORDS_SQL = f"""WITH {_parsed_sql()}
+SELECT file_name, line_no, {", ".join(_F)} FROM parsed WHERE NOT malformed"""
+SCAN_STATIC_RECORDS_KEEP_EMPTY_SQL = f"""WITH {_parsed_sql(keep_empty=True)}
+SELECT file_name, line_no, {", ".join(_F)} FROM parsed WHERE NOT malformed"""
+STRIP_FIRST_MARKER_SQL = f"""WITH {_parsed_sql()}
+SELECT file_name, line_no, mmsi AS raw_mmsi, mmsi_clean AS mmsi FROM parsed"""
+ENFORCE_WIDTHS_BYTES_SQL = f"""WITH {_parsed_sql()}, w AS (
+  SELECT file_name, line_no, {_too_wide_sql("strlen")} AS too_wide FROM parsed WHERE NOT malformed)
+SELECT file_name, line_no, len(too_wide) = 0 AS accepted, too_wide FROM w"""
+ENFORCE_WIDTHS_CHARS_SQL = f"""WITH {_parsed_sql()}, w AS (
+  SELECT file_name, line_no, {_too_wide_sql("length")} AS too_wide FROM parsed WHERE NOT malformed)
+SELECT file_name, line_no, len(too_wide) = 0 AS accepted, too_wide FROM w"""
+QUARANTINE_STATIC_LINES_SQL = f"""WITH {_parsed_sql()}, r AS (
+  SELECT file_name, line_no, raw AS value,
+         CASE WHEN malformed THEN 'too_many_fields'
+              WHEN mmsi_clean IS NULL THEN 'missing_mmsi'
+              WHEN len({_too_wide_sql("strlen")}) > 0 THEN 'too_wide' END AS reason
+  FROM parsed)
+SELECT * FROM r WHERE reason IS NOT NULL"""
+LOAD_RECONCILIATION_BY_FILE_SQL = f"""WITH {_parsed_sql()}, r AS (
+  SELECT file_name, (malformed OR mmsi_clean IS NULL OR len({_too_wide_sql("strlen")}) > 0) AS rejected
+  FROM parsed)
+SELECT file_name, count(*) AS n_lines, count(*) FILTER (WHERE NOT rejected) AS n_loaded,
+       count(*) FILTER (WHERE rejected) AS n_rejected FROM r GROUP BY file_name"""
+CLASSIFY_LINE_SHAPES_SQL = f"""WITH {_parsed_sql()}, s AS (
+  SELECT file_name, CASE WHEN regexp_matches(line, '^\\s*$') THEN 'blank'
+                         WHEN n_pieces < 27 THEN 'short' WHEN n_pieces = 27 THEN 'ok'
+                         WHEN n_pieces = 28 THEN 'extra_28'
+                         WHEN n_pieces = 29 AND NOT malformed THEN 'extra_29'
+                         ELSE 'malformed' END AS shape FROM parsed)
+SELECT file_name, shape, count(*) AS n FROM s GROUP BY file_name, shape"""
+STATIC_LINE_FREQUENCY_SQL = f"""WITH {_parsed_sql()}
+SELECT line AS value, count(*) AS n, count(DISTINCT file_name) AS n_files FROM parsed GROUP BY line"""
+STATIC_FIELD_PROFILE_SQL = f"""WITH {_parsed_sql()}, ok AS (
+  SELECT {_fields_with_clean_mmsi()} FROM parsed WHERE NOT malformed),
+long AS (
+{" UNION ALL ".join(f"SELECT '{f}' AS field, {i + 1} AS position, {chr(34) + f + chr(34)} AS v, {_W[f]} AS w FROM ok" for i, f in enumerate(STATIC_FIELDS))})
+SELECT field, position, count(*) AS n_rows, count(*) - count(v) AS n_null,
+       count(DISTINCT v) AS n_distinct, CAST(max(strlen(v)) AS INTEGER) AS max_bytes,
+       count(*) FILTER (WHERE strlen(v) > w) AS n_over_width
+FROM long GROUP BY field, position"""
+FILL_SHIP_TYPE_LABELS_SQL = f"""WITH {_parsed_sql()}
+SELECT p.file_name, p.line_no, p."shipType",
+       CASE WHEN trim(p."shipTypeLabel") <> '' THEN p."shipTypeLabel" ELSE t.label_local END AS label_local,
+       CASE WHEN trim(p."shipTypeEnLabel") <> '' THEN p."shipTypeEnLabel" ELSE t.label_en END AS label_en
+FROM parsed p LEFT JOIN ship_types t ON trim(p."shipType", ' ') = t.type_code
+WHERE NOT p.malformed"""
+_REPORTS = f"""{_parsed_sql()}, reports AS (
+  SELECT file_name, line_no, file_time, trim(mmsi_clean, ' ') AS mmsi,
+         try_strptime("receiveTime", '%Y-%m-%d %H:%M:%S') AS receive_time, {", ".join(_OTHER)}
+  FROM parsed WHERE NOT malformed AND trim(mmsi_clean, ' ') <> '')"""
+LATEST_STATIC_PER_VESSEL_SQL = f"""WITH {_REPORTS}
+SELECT mmsi, receive_time, {", ".join(_OTHER)} FROM reports
+QUALIFY row_number() OVER (PARTITION BY mmsi ORDER BY receive_time DESC NULLS LAST,
+                           file_time DESC, file_name DESC, line_no DESC) = 1"""
+REPORTS_PER_DAY_STATION_SQL = f"""WITH {_REPORTS}
+SELECT CAST(receive_time + INTERVAL 8 HOUR AS DATE) AS local_day, "baseStationId",
+       count(*) AS n_reports, count(DISTINCT mmsi) AS n_vessels
+FROM reports WHERE receive_time IS NOT NULL GROUP BY ALL"""
+TOP_REPORTING_VESSELS_SQL = f"""WITH {_REPORTS}, c AS (SELECT mmsi, count(*) AS n FROM reports GROUP BY mmsi),
+r AS (SELECT mmsi, n, CAST(rank() OVER (ORDER BY n DESC) AS INTEGER) AS rank FROM c)
+SELECT * FROM r WHERE rank <= 20"""
+_ATTR = """upper(trim(regexp_replace(trim({c}, ' '), '@+$', ''), ' '))"""
+
+
+def _norm(c: str) -> str:
+    return f"nullif({_ATTR.format(c=chr(34) + c + chr(34))}, '')"
+
+
+_ORDER = "receive_time, file_time, file_name, line_no"
+VESSEL_ATTRIBUTE_CHANGES_SQL = f"""WITH {_REPORTS}, timed AS (
+  SELECT mmsi, receive_time, file_time, file_name, line_no,
+         {", ".join(f"{_norm(a)} AS {a}" for a in ["shipName", "callSign", "imo", "destination"])}
+  FROM reports WHERE receive_time IS NOT NULL),
+long AS (
+{" UNION ALL ".join(f"SELECT mmsi, '{a}' AS attribute, receive_time, file_time, file_name, line_no, {a} AS v FROM timed" for a in ["shipName", "callSign", "imo", "destination"])}),
+present AS (SELECT *, lag(v) OVER (PARTITION BY mmsi, attribute ORDER BY {_ORDER}) AS prev
+            FROM long WHERE v IS NOT NULL)
+SELECT mmsi, attribute, receive_time, prev AS old_value, v AS new_value
+FROM present WHERE prev IS NOT NULL AND prev <> v"""
+VESSEL_HISTORY_INTERVALS_SQL = f"""WITH {_REPORTS}, timed AS (
+  SELECT mmsi, receive_time, file_time, file_name, line_no,
+         {", ".join(f"{_norm(a)} AS {a}" for a in ["shipName", "callSign", "imo"])}
+  FROM reports WHERE receive_time IS NOT NULL),
+filled AS (
+  SELECT mmsi, receive_time, file_time, file_name, line_no,
+         {", ".join(f"last_value({a} IGNORE NULLS) OVER (PARTITION BY mmsi ORDER BY {_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS {a}" for a in ["shipName", "callSign", "imo"])}
+  FROM timed),
+marked AS (
+  SELECT *, lag(struct_pack(shipName, callSign, imo)) OVER (PARTITION BY mmsi ORDER BY {_ORDER}) AS prev,
+         row_number() OVER (PARTITION BY mmsi ORDER BY {_ORDER}) AS rn
+  FROM filled),
+bounds AS (SELECT * FROM marked WHERE rn = 1 OR prev IS DISTINCT FROM struct_pack(shipName, callSign, imo))
+SELECT mmsi, CAST(row_number() OVER (PARTITION BY mmsi ORDER BY {_ORDER}) AS INTEGER) AS version,
+       shipName AS "shipName", callSign AS "callSign", imo, receive_time AS valid_from,
+       lead(receive_time) OVER (PARTITION BY mmsi ORDER BY {_ORDER}) AS valid_to
+FROM bounds"""
+DAILY_VESSEL_SNAPSHOT_SQL = f"""WITH {_REPORTS}, timed AS (SELECT * FROM reports WHERE receive_time IS NOT NULL),
+days AS (SELECT CAST(d AS DATE) AS day FROM generate_series(
+  (SELECT CAST(min(receive_time) AS DATE) FROM timed), (SELECT CAST(max(receive_time) AS DATE) FROM timed),
+  INTERVAL 1 DAY) g(d))
+SELECT day, mmsi, receive_time, "shipName", "callSign", destination, draft
+FROM days JOIN timed ON CAST(timed.receive_time AS DATE) <= days.day
+QUALIFY row_number() OVER (PARTITION BY day, mmsi ORDER BY receive_time DESC, file_time DESC,
+                           file_name DESC, line_no DESC) = 1"""
+REDELIVERED_FILES_SQL = """WITH pairs AS (SELECT DISTINCT file_name, line_no, value FROM static_lines),
+content AS (SELECT file_name, string_agg(CAST(line_no AS VARCHAR) || chr(1) || value, chr(2)
+                   ORDER BY line_no, value) AS c FROM pairs GROUP BY file_name),
+landed AS (SELECT file_name, max(file_time) AS t FROM static_lines GROUP BY file_name),
+f AS (SELECT content.file_name, c, t FROM content JOIN landed USING (file_name)),
+o AS (SELECT file_name, c, first_value(file_name) OVER (PARTITION BY c ORDER BY t, file_name) AS original FROM f)
+SELECT file_name, original FROM o WHERE file_name <> original"""
+RESOLVE_VESSEL_IDENTITY_SQL = f"""WITH RECURSIVE {_REPORTS},
+keys AS (SELECT DISTINCT mmsi FROM reports),
+edges AS (SELECT DISTINCT mmsi, trim(imo, ' ') AS imo FROM reports WHERE regexp_matches(trim(imo, ' '), '^[0-9]{{7}}$')),
+links AS (SELECT a.mmsi AS a, b.mmsi AS b FROM edges a JOIN edges b USING (imo)),
+reach(a, b) AS (SELECT mmsi, mmsi FROM keys UNION SELECT reach.a, links.b FROM reach JOIN links ON reach.b = links.a),
+grp AS (SELECT a AS mmsi, min(b) AS identity FROM reach GROUP BY a)
+SELECT mmsi, identity, count(*) OVER (PARTITION BY identity) AS n_keys FROM grp"""

@@ -55,3 +55,22 @@ def upsert_unique_key(spark: SparkSession, folder: str) -> DataFrame:
     merged = upsert(table.read(), resends, "id", seq="seq")
     table.publish(merged)
     return table.read()
+
+
+# Reference SQL (DuckDB dialect over the landed tables) stating what the
+# jobs above return; tests compare the Spark results with it.
+_FIELDS = ", ".join(f'"{f}"' for f in STATIC_FIELDS)
+_TARGET = '"id", ' + _FIELDS
+
+KEEP_LAST_BY_KEY_SQL = f"""SELECT DISTINCT "id", seq, {_FIELDS} FROM static_resends
+QUALIFY seq = max(seq) OVER (PARTITION BY "id")"""
+PROJECT_TO_TARGET_SQL = f"SELECT {_TARGET} FROM static_resends"
+DROP_NULL_REQUIRED_SQL = f"""SELECT {_TARGET} FROM ship_static
+WHERE mmsi IS NOT NULL AND "receiveTime" IS NOT NULL"""
+TO_LOCAL_TIME_SQL = """SELECT "id", strftime(try_strptime("receiveTime", '%Y-%m-%d %H:%M:%S')
+       + INTERVAL 8 HOUR, '%Y-%m-%d %H:%M:%S') AS local_time FROM ship_static"""
+UPSERT_UNIQUE_KEY_SQL = f"""WITH load AS ({KEEP_LAST_BY_KEY_SQL})
+SELECT {_TARGET} FROM load
+UNION ALL
+SELECT {_TARGET} FROM ship_static WHERE "id" NOT IN (SELECT "id" FROM load)"""
+STORED_ROWS_SQL = f"SELECT {_TARGET} FROM ship_static"

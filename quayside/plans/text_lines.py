@@ -53,3 +53,20 @@ def approx_distinct_lines_per_file(spark: SparkSession, folder: str) -> DataFram
 def sink_prefixed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line after the print label, repeats included."""
     return prefixed_lines(_lines(spark, folder).select("value"))
+
+
+# Reference SQL (DuckDB dialect over the landed tables) stating what the
+# jobs above return; tests compare the Spark results with it.
+_LINES = "lines AS (SELECT file_name, line_no, regexp_replace(value, '\\r$', '') AS value FROM text_lines)"
+
+SCAN_TEXT_LINES_SQL = f"WITH {_LINES} SELECT file_name, line_no, value FROM lines"
+DISTINCT_LINES_SQL = f"WITH {_LINES} SELECT DISTINCT value FROM lines"
+DISTINCT_LINES_PER_FILE_SQL = f"""WITH {_LINES}
+SELECT file_name, count(*) AS n_lines, count(DISTINCT value) AS n_distinct FROM lines GROUP BY file_name"""
+TEXT_LINE_FREQUENCY_SQL = f"""WITH {_LINES}
+SELECT value, count(*) AS n, count(DISTINCT file_name) AS n_files FROM lines GROUP BY value"""
+FIRST_OCCURRENCE_OF_LINES_SQL = f"""WITH {_LINES}
+SELECT value, file_name, line_no FROM lines
+QUALIFY row_number() OVER (PARTITION BY value ORDER BY file_name, line_no) = 1"""
+SINK_PREFIXED_LINES_SQL = f"WITH {_LINES} SELECT '>>>>>> ' || value AS value FROM lines"
+DEDUP_TEXT_FILE_SQL = f"WITH {_LINES} SELECT DISTINCT '>>>>>> ' || value AS value FROM lines"

@@ -88,3 +88,28 @@ def line_shape(value: Column, sep: str = FIELD_SEPARATOR) -> Column:
              .when(n == width + 1, "extra_28")
              .when((n == MAX_PIECES) & (F.get(parts, MAX_PIECES - 1) == ""), "extra_29")
              .otherwise("malformed"))
+
+
+# Reference SQL (DuckDB dialect) for the positional parse, used by tests to
+# check the Spark jobs over the same tables. ``parsed`` has file_name,
+# line_no, file_time, raw, line, malformed, the 27 fields (empty as NULL)
+# and ``mmsi_clean`` (first marker removed).
+def _field_sql(i: int, name: str, keep_empty: bool = False) -> str:
+    v = f"parts[{i + 1}]"
+    return f"{v} AS \"{name}\"" if keep_empty else f"nullif({v}, '') AS \"{name}\""
+
+
+def parsed_lines_sql(keep_empty: bool = False) -> str:
+    fields = ",\n       ".join(_field_sql(i, f, keep_empty) for i, f in enumerate(STATIC_FIELDS))
+    return f"""
+cleaned AS (
+  SELECT file_name, line_no, file_time, value AS raw,
+         regexp_replace(regexp_replace(value, '\\r$', ''), '^\\x{{FEFF}}', '') AS line
+  FROM static_lines),
+split_lines AS (SELECT *, string_split(line, '~') AS parts FROM cleaned),
+parsed AS (
+  SELECT file_name, line_no, file_time, raw, line, len(parts) AS n_pieces,
+         (len(parts) > 29 OR (len(parts) = 29 AND parts[29] <> '')) AS malformed,
+       {fields},
+         regexp_replace({'parts[1]' if keep_empty else "nullif(parts[1], '')"}, 'y ', '') AS mmsi_clean
+  FROM split_lines)"""
