@@ -36,7 +36,7 @@ def _pipeline() -> Pipeline:
     return Pipeline(stages=[
         indexer,
         VectorAssembler(inputCols=inputs, outputCol="features"),
-        RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=40,
+        RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=20,
                                maxDepth=10, seed=7),
     ])
 

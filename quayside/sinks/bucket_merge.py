@@ -1,0 +1,47 @@
+"""Keyed tables partitioned by hash bucket, merged bucket by bucket.
+
+Used by micro-batch merges and by position-keyed batch loads: a merge reads
+and rewrites only the bucket folders the incoming rows fall into, so its
+cost follows the size of the change, not the size of the table.
+"""
+
+import uuid
+
+from pyspark.sql import Column, DataFrame, functions as F
+
+
+def hash_bucket(c: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
+
+
+def merge_into_buckets(batch: DataFrame, table_path: str, key, merge, buckets: int) -> None:
+    """Rewrite only the hash buckets of ``table_path`` that ``batch`` touches.
+
+    The table is partitioned by ``_bucket``, a hash bucket of ``key`` (a
+    column name, or a Column giving the bucket directly). The touched bucket
+    folders are read (partition pruning), merged with the batch by ``merge``
+    and replaced through a dynamic partition overwrite. ``merge`` must be
+    idempotent so a replayed batch leaves the same table.
+    """
+    spark = batch.sparkSession
+    bucket = hash_bucket(F.col(key), buckets) if isinstance(key, str) else key
+    batch = batch.withColumn("_bucket", bucket)
+    # At most ``buckets`` values: the list of folders to rewrite.
+    touched = [r[0] for r in batch.select("_bucket").distinct().collect()]
+    if not touched:
+        return
+    try:
+        current = spark.read.parquet(table_path).where(F.col("_bucket").isin(touched))
+        combined = current.unionByName(batch.select(*current.columns))
+    except Exception:
+        combined = batch
+    merged = merge(combined)
+    # Materialise before overwriting the folders the merge reads from.
+    staged = f"{table_path}_staging/{uuid.uuid4().hex}"
+    merged.write.mode("overwrite").parquet(staged)
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        spark.read.parquet(staged).write.mode("overwrite").partitionBy("_bucket").parquet(table_path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
