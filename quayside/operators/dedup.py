@@ -47,14 +47,22 @@ def lines_per_file(lines: DataFrame, column: str = "value",
 
 
 def approx_lines_per_file(lines: DataFrame, column: str = "value",
-                          file_col: str = "file_name", rsd: float = 0.01) -> DataFrame:
-    """Per file: exact row count and a HyperLogLog++ distinct-line estimate.
+                          file_col: str = "file_name", lg_k: int = 14) -> DataFrame:
+    """Per file: exact row count and a HyperLogLog distinct-line estimate.
 
-    Memory per file is fixed by ``rsd`` no matter how many lines it holds.
+    Memory per file is bounded by 2^lg_k registers no matter how many lines
+    it holds; small files stay exact in the sketch's list mode.
     """
     return lines.groupBy(file_col).agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.approx_count_distinct(column, rsd).cast("double").alias("approx_distinct"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(F.col(column)), lg_k))
+        .cast("double").alias("approx_distinct"))
+
+
+def sketch_input(c):
+    """A 64-bit hash of the value for distinct-count sketches, which would
+    otherwise skip the empty string; NULL stays NULL (not counted)."""
+    return F.when(c.isNotNull(), F.xxhash64(c))
 
 
 def first_occurrence(lines: DataFrame, column: str = "value",

@@ -57,7 +57,7 @@ def evaluate(parsed: DataFrame) -> DataFrame:
     data = features(parsed).where(F.col("label_text").isNotNull())
     test_mask = held_out(F.col("vessel"))
     train, test = data.where(~test_mask), data.where(test_mask)
-    model = _pipeline().fit(train)
+    model = _pipeline().fit(_spread(train))
     scored = _with_label_names(model, model.transform(test))
     top = train.groupBy("label_text").count().orderBy(F.desc("count"), "label_text").first()[0]
     return scored.agg(
@@ -67,10 +67,17 @@ def evaluate(parsed: DataFrame) -> DataFrame:
         F.countDistinct("vessel").alias("n_test_vessels"))
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Tree training passes over its input many times; give it at least one
+    partition per core so every pass runs on the whole cluster."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def predict_missing(parsed: DataFrame) -> DataFrame:
     """Fit on every labelled row and label the rows without a label."""
     data = features(parsed)
-    model = _pipeline().fit(data.where(F.col("label_text").isNotNull()))
+    model = _pipeline().fit(_spread(data.where(F.col("label_text").isNotNull())))
     unlabelled = data.where(F.col("label_text").isNull())
     # Only the feature and forest stages apply to rows without a label; the
     # label indexer would drop them.
