@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quayside.functions import text as textfn
 from quayside.operators import dedup, files, profile, vessels
-from quayside.operators.validate import reject_reason, width_check
+from quayside.operators.validate import over_width_fields, reject_reason
 from quayside.schema import FIELD_WIDTHS as _W
 from quayside.schema import STATIC_FIELDS
 from quayside.sources import delimited
 from quayside.sources.delimited import parsed_lines_sql as _parsed_sql
 from quayside.sources.tables import read_table
+from quayside.workspace import new_folder
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,25 +54,42 @@ def strip_first_marker(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("mmsi", textfn.strip_first_marker(F.col("raw_mmsi"))))
 
 
+def _width_job(spark: SparkSession, folder: str, measure: str) -> DataFrame:
+    """Write accepted rows to a target folder and over-width rows, with the
+    offending fields, to a rejects folder; return the check of every row."""
+    parsed = _parsed(spark, folder).where(~F.col("malformed"))
+    checked = parsed.withColumn("too_wide", over_width_fields(measure=measure))
+    work = new_folder(spark, "widths_" + measure)
+    tagged = checked.withColumn("accepted", F.size("too_wide") == 0)
+    tagged.select("file_name", "line_no", "accepted", "too_wide", *STATIC_FIELDS) \
+        .write.partitionBy("accepted").parquet(work + "/rows")
+    # accepted=true is the target, accepted=false the rejects table.
+    rows = spark.read.parquet(work + "/rows")
+    return rows.select("file_name", "line_no", F.col("accepted").cast("boolean").alias("accepted"),
+                       "too_wide")
+
+
 def enforce_widths_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Width check of every well-formed line, widths counted in UTF-8 bytes."""
-    parsed = _parsed(spark, folder).where(~F.col("malformed"))
-    return width_check(parsed, "bytes")
+    return _width_job(spark, folder, "bytes")
 
 
 def enforce_widths_chars(spark: SparkSession, folder: str) -> DataFrame:
     """Width check of every well-formed line, widths counted in characters."""
-    parsed = _parsed(spark, folder).where(~F.col("malformed"))
-    return width_check(parsed, "chars")
+    return _width_job(spark, folder, "chars")
 
 
 def quarantine_static_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line a load cannot accept, with the first reason it fails."""
+    """Every line a load cannot accept, with the first reason it fails,
+    written to its own rejects table and read back."""
     parsed = _parsed(spark, folder)
     reason = reject_reason(F.col("malformed"), F.col("mmsi"))
-    return (parsed.select("file_name", "line_no", F.col("_raw").alias("value"),
-                          reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    rejects = (parsed.select("file_name", "line_no", F.col("_raw").alias("value"),
+                             reason.alias("reason"))
+               .where(F.col("reason").isNotNull()))
+    path = new_folder(spark, "quarantine") + "/rejects"
+    rejects.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def load_reconciliation_by_file(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,9 +6,10 @@ A line is the landed value without one trailing CR; lines compare exactly.
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quayside.operators import dedup
-from quayside.sinks.text import prefixed_lines
+from quayside.sinks.text import prefixed_lines, write_lines
 from quayside.sources.tables import read_table
 from quayside.sources.text import scan_text_lines as _scan
+from quayside.workspace import new_folder
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,8 +52,11 @@ def approx_distinct_lines_per_file(spark: SparkSession, folder: str) -> DataFram
 
 
 def sink_prefixed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line after the print label, repeats included."""
-    return prefixed_lines(_lines(spark, folder).select("value"))
+    """Every line after the print label, repeats included, written as a
+    folder of text files and read back."""
+    path = new_folder(spark, "prefixed_lines") + "/lines"
+    write_lines(prefixed_lines(_lines(spark, folder).select("value")), path)
+    return spark.read.option("lineSep", "\n").text(path)
 
 
 # Reference SQL (DuckDB dialect over the landed tables) stating what the
