@@ -15,9 +15,18 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str):
+    """``bucket_by=(n, column)`` stores every version bucketed on ``column``
+    (a catalog table over the version folder), so joins and merges on that
+    column read the stored side without a shuffle."""
+
+    def __init__(self, spark: SparkSession, path: str, bucket_by=None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.bucket_by = bucket_by
+
+    def _table_name(self, version: str) -> str:
+        digest = uuid.uuid5(uuid.NAMESPACE_URL, self.path).hex[:12]
+        return f"quayside_{digest}_{version}"
 
     @property
     def _log(self) -> str:
@@ -36,7 +45,15 @@ class VersionedTable:
         version = self.current()
         if version is None:
             raise FileNotFoundError(f"no published version under {self.path}")
-        return self.spark.read.parquet(f"{self.path}/{version}")
+        if not self.bucket_by:
+            return self.spark.read.parquet(f"{self.path}/{version}")
+        name = self._table_name(version)
+        if not self.spark.catalog.tableExists(name):
+            n, column = self.bucket_by
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet "
+                           f"CLUSTERED BY (`{column}`) INTO {n} BUCKETS "
+                           f"LOCATION '{self.path}/{version}'")
+        return self.spark.table(name)
 
     def exists(self) -> bool:
         return self.current() is not None
@@ -47,7 +64,12 @@ class VersionedTable:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.path}/{version}")
+        if self.bucket_by:
+            n, column = self.bucket_by
+            writer.bucketBy(n, column).format("parquet") \
+                .option("path", f"{self.path}/{version}").saveAsTable(self._table_name(version))
+        else:
+            writer.parquet(f"{self.path}/{version}")
         entry = self.spark.createDataFrame(
             [(version, time.time_ns())], "version string, published long")
         entry.coalesce(1).write.mode("append").json(self._log)
