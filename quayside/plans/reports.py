@@ -243,6 +243,8 @@ CLASSIFY_LINE_SHAPES_SQL = f"""WITH {_parsed_sql()}, s AS (
 SELECT file_name, shape, count(*) AS n FROM s GROUP BY file_name, shape"""
 STATIC_LINE_FREQUENCY_SQL = f"""WITH {_parsed_sql()}
 SELECT line AS value, count(*) AS n, count(DISTINCT file_name) AS n_files FROM parsed GROUP BY line"""
+DISTINCT_STATIC_LINES_SQL = f"""WITH {_parsed_sql()}
+SELECT DISTINCT line AS value FROM parsed"""
 STATIC_FIELD_PROFILE_SQL = f"""WITH {_parsed_sql()}, ok AS (
   SELECT {_fields_with_clean_mmsi()} FROM parsed WHERE NOT malformed),
 long AS (
