@@ -180,6 +180,18 @@ def top_reporting_vessels(spark: SparkSession, folder: str) -> DataFrame:
     return vessels.top_reporting(_reports(spark, folder))
 
 
+def late_reports_per_file(spark: SparkSession, folder: str, late_hours: int = 6) -> DataFrame:
+    """Per landed file: timed reports, how many landed more than
+    ``late_hours`` after they were received, and the largest delay in hours;
+    sizes the watermark delay of the streaming jobs."""
+    reports = _reports(spark, folder).where(F.col("receive_time").isNotNull())
+    delay = (F.unix_seconds(F.col("file_time")) - F.unix_seconds(F.col("receive_time"))) / 3600.0
+    return reports.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_reports"),
+        F.sum((delay > late_hours).cast("long")).alias("n_late"),
+        F.max(delay).alias("max_delay_hours"))
+
+
 def predict_missing_ship_type(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted English ship type label for reports without one."""
     from quayside.operators.predict import predict_missing
@@ -331,3 +343,8 @@ links AS (SELECT a.mmsi AS a, b.mmsi AS b FROM edges a JOIN edges b USING (imo))
 reach(a, b) AS (SELECT mmsi, mmsi FROM keys UNION SELECT reach.a, links.b FROM reach JOIN links ON reach.b = links.a),
 grp AS (SELECT a AS mmsi, min(b) AS identity FROM reach GROUP BY a)
 SELECT mmsi, identity, count(*) OVER (PARTITION BY identity) AS n_keys FROM grp"""
+LATE_REPORTS_PER_FILE_SQL = f"""WITH {_REPORTS}, d AS (
+  SELECT file_name, (epoch(file_time) - epoch(receive_time)) / 3600.0 AS delay
+  FROM reports WHERE receive_time IS NOT NULL)
+SELECT file_name, count(*) AS n_reports, count(*) FILTER (WHERE delay > 6) AS n_late,
+       max(delay) AS max_delay_hours FROM d GROUP BY file_name"""
