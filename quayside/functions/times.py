@@ -34,8 +34,8 @@ def local_date(ts: Column, zone: str = LOCAL_TIME_ZONE) -> Column:
 
 def utc_wall(ts: Column) -> Column:
     """The UTC wall-clock reading of an instant, as a zone-free timestamp."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"),
-                              ts.cast("timestamp_ntz"))
+    seconds = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.unix_seconds(ts))
+    return F.expr("timestamp_ntz'1970-01-01 00:00:00'") + seconds
 
 
 def utc_date(ts: Column) -> Column:

@@ -55,18 +55,18 @@ def strip_first_marker(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _width_job(spark: SparkSession, folder: str, measure: str) -> DataFrame:
-    """Write accepted rows to a target folder and over-width rows, with the
-    offending fields, to a rejects folder; return the check of every row."""
+    """Write accepted rows to the target table and over-width rows, with the
+    offending fields, to the rejects table; return the check of every row."""
     parsed = _parsed(spark, folder).where(~F.col("malformed"))
     checked = parsed.withColumn("too_wide", over_width_fields(measure=measure))
     work = new_folder(spark, "widths_" + measure)
-    tagged = checked.withColumn("accepted", F.size("too_wide") == 0)
-    tagged.select("file_name", "line_no", "accepted", "too_wide", *STATIC_FIELDS) \
-        .write.partitionBy("accepted").parquet(work + "/rows")
-    # accepted=true is the target, accepted=false the rejects table.
-    rows = spark.read.parquet(work + "/rows")
-    return rows.select("file_name", "line_no", F.col("accepted").cast("boolean").alias("accepted"),
-                       "too_wide")
+    columns = ["file_name", "line_no", *STATIC_FIELDS]
+    checked.where(F.size("too_wide") == 0).select(*columns).write.parquet(work + "/target")
+    checked.where(F.size("too_wide") > 0).select(*columns, "too_wide").write.parquet(work + "/rejects")
+    accepted = spark.read.parquet(work + "/target").select(
+        "file_name", "line_no", F.lit(True).alias("accepted"), F.array().cast("array<string>").alias("too_wide"))
+    return accepted.unionByName(spark.read.parquet(work + "/rejects").select(
+        "file_name", "line_no", F.lit(False).alias("accepted"), "too_wide"))
 
 
 def enforce_widths_bytes(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from quayside.workspace import read_if_exists
+
 
 def hash_bucket(c: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
@@ -30,18 +32,14 @@ def merge_into_buckets(batch: DataFrame, table_path: str, key, merge, buckets: i
     touched = [r[0] for r in batch.select("_bucket").distinct().collect()]
     if not touched:
         return
-    try:
-        current = spark.read.parquet(table_path).where(F.col("_bucket").isin(touched))
-        combined = current.unionByName(batch.select(*current.columns))
-    except Exception:
-        combined = batch
+    current = read_if_exists(spark, table_path)
+    combined = batch
+    if current is not None:
+        # A batch of another shape fails here, before anything is written.
+        combined = current.where(F.col("_bucket").isin(touched)).unionByName(batch)
     merged = merge(combined)
     # Materialise before overwriting the folders the merge reads from.
     staged = f"{table_path}_staging/{uuid.uuid4().hex}"
     merged.write.mode("overwrite").parquet(staged)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        spark.read.parquet(staged).write.mode("overwrite").partitionBy("_bucket").parquet(table_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("_bucket").parquet(table_path))

@@ -11,6 +11,7 @@ new version is published).
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
@@ -36,8 +37,10 @@ class VersionedTable:
         """Name of the latest published version, or None."""
         try:
             log = self.spark.read.json(self._log)
-        except Exception:
-            return None
+        except AnalysisException as e:
+            if e.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
         row = log.agg(F.max_by("version", "published")).first()
         return row[0] if row else None
 
