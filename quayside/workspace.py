@@ -57,3 +57,9 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         if e.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
+
+
+def clear(spark: SparkSession, path: str) -> None:
+    """Empty an intermediate table that this run has written and no longer
+    needs, to free its disk. Frames that still read it must not be used again."""
+    spark.range(0).write.mode("overwrite").parquet(path)
