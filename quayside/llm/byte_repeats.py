@@ -18,6 +18,10 @@ from quayside.llm.repeats import Search, kept_tokens, repeated_runs, versioned_t
 BYTE_HASHES = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
 
 
+# Long enough that few seeds are shared by chance, as common phrases are.
+SEED_BYTES = 24
+
+
 def byte_tokens(text: bytes | None) -> np.ndarray:
     return BYTE_HASHES[np.frombuffer(text or b"", np.uint8)]
 
@@ -58,7 +62,7 @@ def remove_repeated_bytes(spark: SparkSession, docs: DataFrame, length: int = 50
     each other's bytes; a row with a null id neither loses bytes nor removes
     any. Other columns are not read.
     """
-    search = Search(byte_tokens, length, seed=min(20, length))
+    search = Search(byte_tokens, length, seed=min(SEED_BYTES, length))
     kind = docs.schema[id_column].dataType.simpleString()
     texts = versioned_texts(docs, id_column, text_column)
     runs = repeated_runs(spark, texts, search, store_seeds=False)

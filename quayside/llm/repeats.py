@@ -20,7 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quayside.workspace import new_folder, store
+from quayside.workspace import clear, new_folder, store
 
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -158,6 +158,8 @@ def repeated_runs(spark: SparkSession, texts: DataFrame, search: Search, store_s
     extended = store(met.join(earliest.join(varied, "seed"), ["seed", "run"])
                      .select("id", "version", "first", "count", "varied", "earliest")
                      .where("varied or id > earliest"), work + "/extended")
+    for done in ["seeds"] * store_seeds + ["shared", "met", "runs"]:
+        clear(spark, f"{work}/{done}")
     whole = extended.where("id > earliest").select("id", "version", "first", "count")
 
     # The earliest holder of a run can still share single windows with other runs round the seed.
@@ -168,7 +170,10 @@ def repeated_runs(spark: SparkSession, texts: DataFrame, search: Search, store_s
     before = windows.groupBy("window").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi")
     single = (windows.join(before, "window").where("id > lo")
               .select("id", "version", "first", F.lit(1).cast("long").alias("count")))
-    return store(whole.unionByName(single).groupBy("id", "version").agg(run), work + "/repeated")
+    repeated = store(whole.unionByName(single).groupBy("id", "version").agg(run), work + "/repeated")
+    for done in ("extended", "windows"):
+        clear(spark, f"{work}/{done}")
+    return repeated
 
 
 def word_tokens(text: bytes | None) -> np.ndarray:
