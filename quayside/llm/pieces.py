@@ -7,6 +7,7 @@ the last piece of each prefix is the one that pair merging would leave beside
 the last piece before it. The result equals that of merging the best pair first.
 """
 
+import functools
 import itertools
 import re
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 SPACE = "▁"
 # New words are indexed together up to about this many characters.
 INDEX_CHARACTERS = 1_000_000
-MEMO = 500_000
+MEMO = 300_000
 # Marks in the lattice: nothing ends here yet; a character that no piece covers.
 OPEN, RAW = -2, -1
 
@@ -154,6 +155,12 @@ class PieceCodec:
         return b"".join(map(self.text_of.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
 
 
+@functools.cache
+def shared_codec(path: str) -> PieceCodec:
+    """One codec for all tasks of a worker process, so that they share what it remembers."""
+    return PieceCodec(path)
+
+
 def encode_pieces(docs: DataFrame, model_path: str, id_column: str = "doc_id",
                   text_column: str = "text") -> DataFrame:
     """One row per document: its id and ``pieces``, the ids of its whole text.
@@ -162,7 +169,7 @@ def encode_pieces(docs: DataFrame, model_path: str, id_column: str = "doc_id",
     other columns are not read. ``model_path`` must exist on every executor.
     """
     def run(batches):
-        codec = PieceCodec(model_path)
+        codec = shared_codec(model_path)
         for batch in batches:
             for lo in range(0, batch.num_rows, 500):
                 part = batch.slice(lo, 500)
@@ -184,7 +191,7 @@ def with_decoded_text(encoded: DataFrame, model_path: str, id_column: str = "doc
     empty one.
     """
     def run(batches):
-        codec = PieceCodec(model_path)
+        codec = shared_codec(model_path)
         for batch in batches:
             for lo in range(0, batch.num_rows, 500):
                 part = batch.slice(lo, 500)
