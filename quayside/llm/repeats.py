@@ -29,6 +29,11 @@ HALF = np.uint64(32)
 # a part are compared window by window, so the parts do not change the result.
 PART = 1 << 20
 PLACE = np.uint64(2 * PART - 1)
+# Bits of the filter that goes to every task when seeds are not stored. Its size
+# is fixed: with very many shared seeds it lets more through, but drops none.
+FILTER_BITS = 1 << 27
+# Single windows are settled in this many buckets, one after the other.
+WINDOW_BUCKETS = 4
 
 
 @dataclass(frozen=True)
@@ -85,13 +90,29 @@ def _text_seeds(tokens: np.ndarray, search: Search):
         yield seeds[chosen[first]], runs, first + lo, np.diff(first, append=len(chosen))
 
 
-def _seeds(batches, search: Search):
+def _shared_filter(shared: DataFrame) -> np.ndarray:
+    """One bit for each value of a seed modulo FILTER_BITS, set if a shared seed has it."""
+    slot = F.pmod("seed", F.lit(FILTER_BITS)) + 1
+    rows = (shared.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect())
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for bucket, part in rows:
+        bits[(bucket - 1) * len(part):bucket * len(part)] = np.frombuffer(part, np.uint8)
+    return bits
+
+
+def _seeds(batches, search: Search, wanted=None):
+    """``wanted`` is a broadcast filter of seeds; others are left out."""
     for batch in batches:
         for lo in range(0, batch.num_rows, 500):
             part = batch.slice(lo, 500)
             rows, columns = [], []
             for i, text in enumerate(part.column("text").cast(pa.binary()).to_pylist()):
                 for found in _text_seeds(search.tokens(text), search):
+                    if wanted is not None:
+                        slot = found[0] % np.uint64(FILTER_BITS)
+                        keep = (wanted.value[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 > 0
+                        found = [values[keep] for values in found]
                     rows.append(np.full(len(found[0]), i))
                     columns.append(found)
             if rows:
@@ -144,14 +165,18 @@ def repeated_runs(spark: SparkSession, texts: DataFrame, search: Search, store_s
     instead of finding them twice: more disk, less computing."""
     key = f"id {texts.schema['id'].dataType.simpleString()}, version int"
     work = new_folder(spark, "repeats")
-    seeds = texts.where("id is not null").mapInArrow(
-        lambda b: _seeds(b, search), f"{key}, seed long, run long, first long, count long")
+    columns = f"{key}, seed long, run long, first long, count long"
+    named = texts.where("id is not null")
+    seeds = named.mapInArrow(lambda b: _seeds(b, search), columns)
     if store_seeds:
         seeds = store(seeds, work + "/seeds")
 
     # Seeds in one document only cannot be part of a repeat.
     shared = store(seeds.groupBy("seed").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
                    .where("lo < hi").select("seed"), work + "/shared")
+    if not store_seeds:
+        wanted = spark.sparkContext.broadcast(_shared_filter(shared))
+        seeds = named.mapInArrow(lambda b: _seeds(b, search, wanted), columns)
     met = store(seeds.join(shared, "seed"), work + "/met")
     earliest = store(met.groupBy("seed", "run").agg(F.min("id").alias("earliest")), work + "/runs")
     varied = earliest.groupBy("seed").agg((F.count(F.lit(1)) > 1).alias("varied"))
@@ -167,10 +192,15 @@ def repeated_runs(spark: SparkSession, texts: DataFrame, search: Search, store_s
     open_runs = extended.where("varied and id = earliest").groupBy("id", "version").agg(run)
     windows = store(texts.join(open_runs, ["id", "version"]).mapInArrow(
         lambda b: _single_windows(b, search), f"{key}, first long, window long"), work + "/windows")
-    before = windows.groupBy("window").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi")
-    single = (windows.join(before, "window").where("id > lo")
-              .select("id", "version", "first", F.lit(1).cast("long").alias("count")))
-    repeated = store(whole.unionByName(single).groupBy("id", "version").agg(run), work + "/repeated")
+    settled = []
+    for bucket in range(WINDOW_BUCKETS):
+        # The shuffle files of one bucket are gone before the next begins.
+        part = windows.where(F.pmod("window", F.lit(WINDOW_BUCKETS)) == bucket)
+        before = part.groupBy("window").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi")
+        settled.append(f"{work}/single_{bucket}")
+        store(part.join(before, "window").where("id > lo")
+              .select("id", "version", "first", F.lit(1).cast("long").alias("count")), settled[-1])
+    repeated = store(whole.unionByName(spark.read.parquet(*settled)).groupBy("id", "version").agg(run), work + "/repeated")
     for done in ("extended", "windows"):
         clear(spark, f"{work}/{done}")
     return repeated
