@@ -7,7 +7,7 @@ returns a DataFrame; nothing is collected to the driver.
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quayside.functions import text as textfn
-from quayside.operators import dedup, files, profile, vessels
+from quayside.operators import dedup, files, profile, typed, vessels
 from quayside.operators.validate import over_width_fields, reject_reason
 from quayside.schema import FIELD_WIDTHS as _W
 from quayside.schema import STATIC_FIELDS
@@ -204,9 +204,28 @@ def ship_type_model_quality(spark: SparkSession, folder: str) -> DataFrame:
     return evaluate(delimited.scan_static_records(_lines(spark, folder)))
 
 
+
+def recover_split_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Report lines with separators in their destination, repaired."""
+    return typed.recovered_lines(_lines(spark, folder))
+
+
+def expected_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Vessels heading for each destination by day of arrival."""
+    return vessels.expected_arrivals(_reports(spark, folder))
+
+
+def build_typed_report_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed reports, stored by receive day."""
+    path = new_folder(spark, "typed_reports")
+    rows = typed.typed_reports(_lines(spark, folder))
+    # Days are gathered into few files each, and a day too large for one task is split.
+    rows.hint("rebalance", "receive_day").write.partitionBy("receive_day").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 # Reference SQL (DuckDB dialect over the landed tables) stating what the
 # jobs above return; tests compare the Spark results with it.
-
 _F = [f'"{f}"' for f in STATIC_FIELDS]
 _OTHER = [f'"{f}"' for f in STATIC_FIELDS if f != "mmsi"]
 

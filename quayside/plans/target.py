@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from quayside.functions.keys import random_key
 from quayside.functions.times import utc_text_to_local_text
 from quayside.operators.dedup import keep_last_by_key as _keep_last
-from quayside.operators.upsert import upsert
+from quayside.operators.upsert import preview_upsert, upsert
 from quayside.operators.validate import drop_null_required as _drop_null
 from quayside.schema import STATIC_FIELDS, TARGET_COLUMNS
 from quayside.sinks.versioned import VersionedTable
@@ -65,6 +65,12 @@ def upsert_unique_key(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def preview_resend_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """What merging the re-send feed would add, change and erase in the target."""
+    stored = read_table(spark, folder, "ship_static").select(*TARGET_COLUMNS)
+    return preview_upsert(stored, read_table(spark, folder, "static_resends"), "id", "seq")
+
+
 # Reference SQL (DuckDB dialect over the landed tables) stating what the
 # jobs above return; tests compare the Spark results with it.
 _FIELDS = ", ".join(f'"{f}"' for f in STATIC_FIELDS)
@@ -82,3 +88,12 @@ SELECT {_TARGET} FROM load
 UNION ALL
 SELECT {_TARGET} FROM ship_static WHERE "id" NOT IN (SELECT "id" FROM load)"""
 STORED_ROWS_SQL = f"SELECT {_TARGET} FROM ship_static"
+_CHANGED, _LOST = (
+    "list_filter([" + ", ".join(f"CASE WHEN {test.format(f=f)} THEN '{f}' END" for f in STATIC_FIELDS) + "], lambda x: x IS NOT NULL)"
+    for test in ('s."{f}" IS DISTINCT FROM l."{f}"', 's."{f}" IS NOT NULL AND l."{f}" IS NULL'))
+PREVIEW_RESEND_MERGE_SQL = f"""WITH load AS ({KEEP_LAST_BY_KEY_SQL}), c AS (
+  SELECT l."id", s."id" IS NULL AS fresh, {_CHANGED} AS changed, {_LOST} AS lost
+  FROM load l LEFT JOIN ship_static s ON s."id" = l."id")
+SELECT "id", CASE WHEN fresh THEN 'insert' WHEN len(changed) = 0 THEN 'unchanged' ELSE 'update' END AS action,
+       CASE WHEN fresh THEN [] ELSE changed END AS changed_fields, CASE WHEN fresh THEN [] ELSE lost END AS lost_fields
+FROM c"""

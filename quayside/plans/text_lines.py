@@ -5,11 +5,11 @@ A line is the landed value without one trailing CR; lines compare exactly.
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quayside.operators import dedup
+from quayside.operators import dedup, indicators
 from quayside.sinks.text import prefixed_lines, write_lines
 from quayside.sources.tables import read_table
 from quayside.sources.text import scan_text_lines as _scan
-from quayside.workspace import new_folder
+from quayside.workspace import new_folder, store
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,6 +59,14 @@ def sink_prefixed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path)
 
 
+def build_indicator_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per indicator code; rejected lines go to a table of their own."""
+    work = new_folder(spark, "indicators")
+    lines = store(indicators.indicator_lines(_lines(spark, folder)), work + "/lines")
+    lines.where("not accepted").select("file_name", "line_no").write.parquet(work + "/rejects")
+    return indicators.indicator_catalog(lines.where("accepted"))
+
+
 # Reference SQL (DuckDB dialect over the landed tables) stating what the
 # jobs above return; tests compare the Spark results with it.
 _LINES = "lines AS (SELECT file_name, line_no, regexp_replace(value, '\\r$', '') AS value FROM text_lines)"
