@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 UNDETERMINED = "und"
 # A dictionary holds SAMPLE_TEXTS passages of PASSAGE characters at most.
 SAMPLE_TEXTS = 400
+RANKING_PARTS = 16
 PASSAGE = 250
 # Texts are compressed in short blocks, so that a block learns from the
 # dictionary and not from the text before it.
@@ -45,9 +46,12 @@ def learn_dictionaries(labelled: DataFrame, text_column: str = "text",
     known = (labelled.select(F.col(language_column).alias("lang"), F.col(text_column).alias("text"))
              .where("lang is not null and text is not null and length(text) > 0")
              .withColumn("h", F.xxhash64("text")))
-    first = Window.partitionBy("lang").orderBy("h")
-    chosen = (known.select("lang", "h").distinct()
-              .withColumn("n", F.row_number().over(first)).where(F.col("n") <= SAMPLE_TEXTS).collect())
+    chosen = known.select("lang", "h").distinct()
+    # First within parts of a language, so that a common one is not ranked in a single task.
+    for keys in (["lang", F.pmod("h", F.lit(RANKING_PARTS))], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("h"))
+        chosen = chosen.withColumn("n", place).where(F.col("n") <= SAMPLE_TEXTS).drop("n")
+    chosen = chosen.collect()
     if not chosen:
         return {}
     # A passage from the middle, where a text is least likely to be a heading.
