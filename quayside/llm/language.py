@@ -2,8 +2,9 @@
 
 Each language is a Zstandard raw-content dictionary made of its own text. A
 text is compressed block by block with every dictionary; the language whose
-dictionary gives the fewest bytes is the answer. If the runner-up is nearly
-as small, the answer is marked as rejected.
+dictionary gives the fewest bytes, compared with what it does for texts of other
+languages, is the answer. If the runner-up is nearly as small, the answer is
+marked as rejected.
 """
 
 import re
@@ -25,6 +26,8 @@ BLOCK = 512
 # the dictionary happens to hold word for word.
 MAX_LEAD = 1.2
 MIN_MARGIN = 0.005
+# What a dictionary does for other languages is measured on about this many of their blocks.
+FOREIGN_BLOCKS = 120
 LETTER = re.compile(r"[^\W\d_]")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -39,12 +42,13 @@ def learn_dictionaries(labelled: DataFrame, text_column: str = "text",
     """Each language's dictionary, from a bounded sample of its texts.
 
     The sample is the SAMPLE_TEXTS distinct texts with the smallest hashes, so
-    it does not depend on partitioning and copies count once. Rows with a null
-    or empty text or a null language teach nothing; a table without usable
-    rows gives no language.
+    it does not depend on partitioning and copies count once. Rows with a text
+    that is null or has no letter, or with a null language, teach nothing; a
+    table without usable rows gives no language. Dictionaries differ in size, as
+    each holds its language's full sample.
     """
     known = (labelled.select(F.col(language_column).alias("lang"), F.col(text_column).alias("text"))
-             .where("lang is not null and text is not null and length(text) > 0")
+             .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
              .withColumn("h", F.xxhash64("text")))
     chosen = known.select("lang", "h").distinct()
     # First within parts of a language, so that a common one is not ranked in a single task.
@@ -54,20 +58,19 @@ def learn_dictionaries(labelled: DataFrame, text_column: str = "text",
     chosen = chosen.collect()
     if not chosen:
         return {}
-    # A passage from the middle, where a text is least likely to be a heading.
-    start = F.greatest(F.lit(1), F.floor((F.length("text") - PASSAGE) / 2).cast("int"))
+    # A passage from the middle, where a text is least likely to be a heading. Only
+    # words count, so that a long table of figures there does not leave it empty.
+    start = F.greatest(F.lit(1), F.floor((F.length("words") - PASSAGE) / 2).cast("int"))
     rows = (known.where(F.col("h").isin([r["h"] for r in chosen]))
-            .groupBy("lang", "h").agg(F.max(F.substring("text", start, F.lit(PASSAGE))).alias("passage"))
+            .withColumn("words", F.trim(F.regexp_replace("text", r"[^\p{L}]+", " ")))
+            .groupBy("lang", "h").agg(F.max(F.substring("words", start, F.lit(PASSAGE))).alias("passage"))
             .orderBy("lang", "h").collect())
     wanted = {(r["lang"], r["h"]) for r in chosen}
     texts: dict[str, list[str]] = {}
     for r in rows:
         if (r["lang"], r["h"]) in wanted:
             texts.setdefault(r["lang"], []).append(r["passage"])
-    joined = {lang: b" ".join(map(_plain, parts)) for lang, parts in texts.items()}
-    # Equal sizes, as a larger dictionary compresses any text better.
-    size = min(map(len, joined.values()))
-    return {lang: content[:size] for lang, content in joined.items()}
+    return {lang: b" ".join(map(_plain, parts)) for lang, parts in texts.items()}
 
 
 def _compressors(dictionaries: dict[str, bytes]) -> list[zstandard.ZstdCompressor]:
@@ -81,6 +84,28 @@ def _compressors(dictionaries: dict[str, bytes]) -> list[zstandard.ZstdCompresso
     return made
 
 
+def _foreign_ratios(dictionaries: dict[str, bytes]) -> np.ndarray:
+    """The compressed size of other languages' texts with each dictionary, as a
+    ratio to their size without one.
+
+    A larger dictionary compresses any text better. Sizes divided by this ratio
+    can be compared, however much text a language has.
+    """
+    languages, tools = sorted(dictionaries), _compressors(dictionaries)
+    if len(languages) < 2:
+        return np.ones(len(languages))
+    each = -(-FOREIGN_BLOCKS // len(languages))
+    without, ratios = _compressors({"": b" "})[0], []
+    for lang in languages:
+        content = dictionaries[lang]
+        step = max(BLOCK, len(content) // each)
+        blocks = [content[i:i + BLOCK] for i in range(0, len(content), step)][:each]
+        alone = sum(len(without.compress(b)) for b in blocks)
+        ratios.append([sum(len(tool.compress(b)) for b in blocks) / alone for tool in tools])
+    ratios = np.array(ratios)
+    return (ratios.sum(axis=0) - ratios.diagonal()) / (len(languages) - 1)
+
+
 def language_of(text: Column, dictionaries: dict[str, bytes]) -> Column:
     """A struct for each text: ``language``, ``score`` (0 to 1) and ``rejected``.
 
@@ -89,6 +114,7 @@ def language_of(text: Column, dictionaries: dict[str, bytes]) -> Column:
     alphabetical order and are rejected.
     """
     languages = sorted(dictionaries)
+    foreign = _foreign_ratios(dictionaries)
 
     def predict(batches):
         tools = _compressors(dictionaries)
@@ -100,7 +126,7 @@ def language_of(text: Column, dictionaries: dict[str, bytes]) -> Column:
                     continue
                 data = _plain(t)
                 sizes = np.array([[len(tool.compress(data[i:i + BLOCK])) for tool in tools]
-                                  for i in range(0, len(data), BLOCK)], float)
+                                  for i in range(0, len(data), BLOCK)], float) / foreign
                 total = np.minimum(sizes, sizes.min(axis=1, keepdims=True) * MAX_LEAD).sum(axis=0)
                 best = int(total.argmin())
                 lead = total / total[best] - 1
