@@ -11,6 +11,8 @@ import base64
 import binascii
 import json
 import re
+from collections.abc import Iterator
+from itertools import accumulate, islice
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
@@ -30,9 +32,14 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)")
 # Key bodies are often wrapped into lines, so single line ends may stand inside a run.
+# A run can also hold what stands on the lines before or after a key.
 BASE64_RUN = re.compile(r"[A-Za-z0-9+/]{20,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/]+")
+MIN_LINE = 20
 HEX_RUN = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){24,}(?![0-9A-Fa-f])")
 MIN_KEY_BYTES = 24
+SSH_TYPES = (b"ssh-", b"ecdsa-", b"sk-")
+OPENSSH_MARK = b"openssh-key-v1\0"
 
 
 def _der_end(data: bytes, at: int, end: int) -> int:
@@ -63,19 +70,34 @@ def _is_der_key(data: bytes) -> bool:
     return first in (0x02, 0x30) and values >= 2
 
 
+def _field_ends(data: bytes, at: int = 0) -> Iterator[int]:
+    """Where each of the length-prefixed fields from ``at`` on ends, as far as they fit."""
+    while at + 4 <= len(data):
+        at += 4 + int.from_bytes(data[at:at + 4], "big")
+        if at > len(data):
+            return
+        yield at
+
+
 def _is_ssh_key(data: bytes) -> bool:
     """Length-prefixed fields that fill the data and start with a key type,
     or the marker of the OpenSSH private key format."""
-    if data.startswith(b"openssh-key-v1\0"):
+    if data.startswith(OPENSSH_MARK):
         return True
-    fields, at = [], 0
-    while at + 4 <= len(data):
-        size = int.from_bytes(data[at:at + 4], "big")
-        if at + 4 + size > len(data):
-            return False
-        fields.append(data[at + 4:at + 4 + size])
-        at += 4 + size
-    return at == len(data) and len(fields) >= 2 and fields[0].startswith((b"ssh-", b"ecdsa-", b"sk-"))
+    ends = list(_field_ends(data)) if data[4:].startswith(SSH_TYPES) else []
+    return len(ends) >= 2 and ends[-1] == len(data)
+
+
+def _openssh_end(data: bytes) -> int:
+    """Where an OpenSSH private key ends: after three fields, a number of keys,
+    their public parts and the private part. 0 if that does not fit."""
+    head = list(islice(_field_ends(data, len(OPENSSH_MARK)), 3))
+    if len(head) == 3:
+        keys = int.from_bytes(data[head[2]:head[2] + 4], "big")
+        for i, end in enumerate(_field_ends(data, head[2] + 4)):
+            if i == keys:
+                return end
+    return 0
 
 
 def _key_kind(data: bytes) -> str | None:
@@ -84,13 +106,41 @@ def _key_kind(data: bytes) -> str | None:
     return "ssh_key" if _is_ssh_key(data) else None
 
 
-def _decoded(run: str) -> bytes:
-    body = "".join(run.split()).rstrip("=")
-    if len(body) % 4 == 1:
-        return b""
+def _decoded(body: str) -> bytes:
+    body = body[:len(body) - (len(body) % 4 == 1)]
     return base64.b64decode(body + "=" * (-len(body) % 4))
 
 
+def _possible_ends(body: str, at: int) -> list[int]:
+    """Where a key starting at ``at`` can end by its own account, the likeliest first."""
+    head, sizes, others = _decoded(body[at:at + 32]), [], []
+    if head[0] == 0x30:
+        sizes = [_der_end(head, 0, (len(body) - at) * 3 // 4)]
+    elif head.startswith(OPENSSH_MARK):
+        sizes, others = [_openssh_end(_decoded(body[at:]))], [len(body)]
+    elif head[4:].startswith(SSH_TYPES):
+        sizes = list(_field_ends(_decoded(body[at:])))[:0:-1]
+    return [at - (-4 * size // 3) for size in sizes] + others
+
+
+def _base64_keys(run: str) -> Iterator[tuple[str, int, int]]:
+    """The keys of a run as (kind, start, end). Each starts with the run or a
+    line and ends with a line, where its own lengths say so."""
+    lines = [m.span() for m in BASE64_LINE.finditer(run)]
+    body = "".join([run[a:b] for a, b in lines])
+    places = list(accumulate((b - a for a, b in lines), initial=0))
+    ends = dict(zip(places[1:], [b for _, b in lines[:-1]] + [len(run)]))
+    done = 0
+    for at, (start, end) in zip(places, lines):
+        if at < done or end - start < MIN_LINE:
+            continue
+        for stop in _possible_ends(body, at):
+            if stop in ends and (kind := _key_kind(_decoded(body[at:stop]))):
+                yield kind, start, ends[stop]
+                done = stop
+                break
+
+
 def _is_signed_token(header: str) -> bool:
     try:
         parsed = json.loads(base64.urlsafe_b64decode(header + "=" * (-len(header) % 4)))
@@ -117,8 +167,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
             if kind := _key_kind(bytes.fromhex(m[0])):
                 found.append((kind, *m.span()))
         for m in BASE64_RUN.finditer(text):
-            if kind := _key_kind(_decoded(m[0])):
-                found.append((kind, *m.span()))
+            found += [(kind, m.start() + a, m.start() + b) for kind, a, b in _base64_keys(m[0])]
     return sorted(set(found), key=lambda s: (s[1], ORDER[s[0]], s[2]))
 
 
