@@ -36,7 +36,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that an earlier one has; those with nothing else go.
 
-    Texts without a repeat keep their line ends.
+    What is left keeps its line ends, by which wrapped keys are found.
     """
     return _with_length(repeats.cut_repeated_words(spark, docs))
 

@@ -12,6 +12,7 @@ The search works on sequences of 64-bit token hashes, so it serves words here
 and bytes in :mod:`quayside.llm.byte_repeats`.
 """
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -32,6 +33,8 @@ PLACE = np.uint64(2 * PART - 1)
 # Bits of the filter that goes to every task when seeds are not stored. Its size
 # is fixed: with very many shared seeds it lets more through, but drops none.
 FILTER_BITS = 1 << 27
+# Words as bytes.split() finds them.
+WORD = re.compile(rb"\S+")
 # Single windows are settled in this many buckets, one after the other.
 WINDOW_BUCKETS = 4
 
@@ -253,20 +256,32 @@ def remove_repeated_words(spark: SparkSession, docs: DataFrame, length: int = 50
             .withColumnRenamed("id", id_column))
 
 
+def _without_runs(text: bytes, runs: list[dict], length: int) -> bytes:
+    """The text without its repeated words and the white space between them.
+    Nothing is left if every word goes."""
+    words = [m.span() for m in WORD.finditer(text)]
+    stay = kept_tokens(len(words), runs, length)
+    if not stay.any():
+        return b""
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], stay, [True]]).astype(np.int8)))
+    parts, at = [], 0
+    for first, end in edges.reshape(-1, 2).tolist():
+        parts.append(text[at:words[first][0]])
+        at = words[end - 1][1]
+    return b"".join(parts) + text[at:]
+
+
 def cut_repeated_words(spark: SparkSession, docs: DataFrame, length: int = 50, id_column: str = "doc_id",
                        text_column: str = "text") -> DataFrame:
     """``docs`` with all its columns, without the words that
-    :func:`remove_repeated_words` removes. A text that loses none stays as it
-    is; a row whose every word goes is left out."""
+    :func:`remove_repeated_words` removes. All white space outside the removed
+    passages stays, as later steps may need the line ends; a row whose every
+    word goes is left out."""
     runs = repeated_runs(spark, versioned_texts(docs, id_column, text_column), _word_search(length), store_seeds=True)
 
     def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
-        left = []
-        for text, found in zip(texts.cast(pa.binary()).to_pylist(), runs.to_pylist()):
-            if found:
-                words = text.split()
-                text = b" ".join([words[i] for i in np.flatnonzero(kept_tokens(len(words), found, length)).tolist()])
-            left.append(text)
+        left = [_without_runs(text, found, length) if found else text
+                for text, found in zip(texts.cast(pa.binary()).to_pylist(), runs.to_pylist())]
         return pa.array(left, pa.binary()).cast(pa.string())
 
     # The row travels as one column, so that no name in it can clash.
