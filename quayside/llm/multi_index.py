@@ -3,7 +3,8 @@
 Both halves of a vector are quantised separately, so a few centroids for each
 half make a fine grid of cells. A query visits cells in order of the summed
 distance of their two centroids, taken from a heap, until it has seen the asked
-share of all rows; the rows in those cells are ranked by their true score.
+share of all rows, and at least as many as it has to return; the rows in those
+cells are ranked by their true score.
 """
 
 import heapq
@@ -87,7 +88,8 @@ def nearest_neighbours(spark: SparkSession, queries: DataFrame, vectors: DataFra
     are no candidates.
 
     ``share`` is the part of all rows that a query looks at; more finds more of
-    the true neighbours. Ids are 64-bit integers. Vectors that are null, zero,
+    the true neighbours. A query gets fewer than ``k`` rows only if there are no
+    more candidates. Ids are 64-bit integers. Vectors that are null, zero,
     of an odd length, or hold null or non-finite components take no part, nor
     do rows with a null id. Repeated rows are candidates each. An empty table
     gives no rows.
@@ -115,12 +117,15 @@ def nearest_neighbours(spark: SparkSession, queries: DataFrame, vectors: DataFra
     filled = np.zeros(len(books[0]) * len(books[1]), np.int64)
     for cell, n in index.groupBy("cell").count().collect():
         filled[cell] = n
+    # A query's own rows are no candidates, so it has to see that many more.
+    own = index.groupBy("id").count().agg(F.max("count")).first()[0]
+    wanted = max(share * filled.sum(), k + own)
 
     def asked(batches):
         for batch in batches:
             rows = matrix(batch.column("vector"))
             left, right = (_distances(rows[:, h], book) for h, book in zip(halves, books))
-            cells = [_visited(a, b, filled, share * filled.sum()) for a, b in zip(left, right)]
+            cells = [_visited(a, b, filled, wanted) for a, b in zip(left, right)]
             row = pa.array(np.repeat(np.arange(len(cells)), [len(c) for c in cells]))
             yield pa.RecordBatch.from_arrays(
                 [c.take(row) for c in batch.columns] + [pa.array(np.array(sum(cells, []), np.int32))],

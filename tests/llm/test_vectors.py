@@ -42,6 +42,17 @@ def test_nearest_neighbours(spark, vectors, monkeypatch, share):
     assert np.mean(hits) > 0.9
 
 
+@pytest.mark.parametrize("size, copies", [(10, 1), (25, 1), (25, 8)])
+def test_small_tables_give_all_they_have(spark, size, copies):
+    draw = np.random.default_rng(size)
+    rows = [(i, draw.normal(size=8).tolist()) for i in range(size)]
+    rows += rows[:1] * (copies - 1)
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = multi_index.nearest_neighbours(spark, table.distinct(), table).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in found} == {
+        i: min(20, len(rows) - (copies if i == 0 else 1)) for i in range(size)}
+
+
 @pytest.mark.parametrize("block", [50, 8192])
 def test_links(spark, vectors, monkeypatch, block):
     monkeypatch.setattr(vector_join, "BLOCK_ROWS", block)
