@@ -1,6 +1,6 @@
 """Jobs over a folder of tables: ``documents`` (doc_id, text, lang, source),
-``labels`` (doc_id, quality) and ``embeddings`` (vec_id, embedding), one Parquet
-dataset each. Every job returns one row per document, piece, vector or match,
+``labels`` (doc_id, quality), ``embeddings`` (vec_id, embedding) and ``benchmark``
+(item_id, text), one Parquet dataset each. Every job returns one row per document, piece, vector or match,
 with digests in place of long contents.
 """
 
@@ -8,8 +8,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from quayside.llm import (byte_repeats, language, multi_index, packing, pieces, quality, repeats, secrets,
-                          simhash, vector_join)
+from quayside.llm import (byte_repeats, language, lexical, multi_index, packing, periodic, pieces, quality,
+                          repeats, secrets, sharding, simhash, vector_join)
 
 BYTE_BPE, PIECE_BPE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
@@ -104,3 +104,31 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     linked = vector_join.link_similar_vectors(spark, _table(spark, folder, "embeddings"))
     return linked.select("vec_id", "n_links", F.col("component").alias("component_id"),
                          (F.col("component") == F.col("vec_id")).alias("kept"))
+
+
+def documents_in_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in eight shards of nearly equal size, equal texts together."""
+    dealt = sharding.shard_documents(spark, _table(spark, folder, "documents"), shards=8)
+    return dealt.select("doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+                        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def describe_periodic_runs(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the one with most repetitions, and
+    digests of all runs and of the text with one period left of each."""
+    found = periodic.collapse_periodic_runs(docs)
+    # Quotients of word counts below ten million differ in doubles if they differ at all.
+    best = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"] / r["period"]).alias("repeats"), r["start"].alias("start"), r["period"].alias("period"),
+        r["length"].alias("length"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (found.withColumn("best", best)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+                    F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return lexical.rank_documents(spark, _table(spark, folder, "benchmark"), _table(spark, folder, "documents"))
