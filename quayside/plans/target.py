@@ -43,25 +43,18 @@ def to_local_time(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("id", utc_text_to_local_text(F.col("receiveTime")).alias("local_time"))
 
 
-# Buckets of the stored target on id: at least the shuffle partition count,
-# so the merge reads the stored side bucketed and shuffles only the load.
-TARGET_UPSERT_BUCKETS = 64
-
-
 def upsert_unique_key(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the re-send feed into the target and publish a new version.
 
     The merged table is written as a complete new version and only then
-    published, so readers never see a half-written target. Versions are
-    bucketed on id, so the anti join with the load does not shuffle the
-    stored table.
+    published, so readers never see a half-written target. Versions have as many
+    buckets on id as a shuffle has partitions, so the merge shuffles the load alone.
     """
-    table = VersionedTable(spark, new_folder(spark, "ship_static_versions"),
-                           bucket_by=(TARGET_UPSERT_BUCKETS, "id"))
-    table.publish(read_table(spark, folder, "ship_static").select(*TARGET_COLUMNS))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = VersionedTable(spark, new_folder(spark, "ship_static_versions"), bucket_by=(buckets, "id"))
+    table.publish(read_table(spark, folder, "ship_static").select(*TARGET_COLUMNS).repartition("id"))
     resends = read_table(spark, folder, "static_resends").select("id", "seq", *STATIC_FIELDS)
-    merged = upsert(table.read(), resends, "id", seq="seq")
-    table.publish(merged)
+    table.publish(upsert(table.read(), resends, "id", seq="seq"))
     return table.read()
 
 

@@ -1,7 +1,11 @@
 """Physical plan properties the jobs rely on at scale."""
 
+from pyspark.sql import functions as F
+
+from quayside.operators.upsert import upsert
 from quayside.plans import reports, text_lines
-from quayside.operators import vessels
+from quayside.sinks import tables
+from quayside.sinks.versioned import VersionedTable
 
 
 def plan(df):
@@ -41,3 +45,33 @@ def test_normalized_dedup_runs_python_once_per_distinct_line(spark, data_root):
     assert "ArrowEvalPython" in p
     before_python = p.split("ArrowEvalPython")[1]
     assert "HashAggregate" in before_python or "Aggregate" in before_python
+
+
+def test_merge_shuffles_only_the_load(spark, scratch, monkeypatch):
+    """With the default number of shuffle partitions and nothing small enough to broadcast."""
+    changed = {"spark.sql.shuffle.partitions": "200", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in changed}
+    try:
+        for k, v in changed.items():
+            spark.conf.set(k, v)
+        table = VersionedTable(spark, scratch + "/versions", bucket_by=(200, "id"))
+        table.publish(spark.range(500).withColumn("stored", F.lit(1)).repartition("id"))
+        load = spark.range(490, 510).select("id", F.lit(2).alias("stored"), F.lit(1).alias("seq"))
+        merged = upsert(table.read(), load, "id", seq="seq")
+        # The stored side is the scan of the versioned table.
+        stored = plan(merged).split("SortMergeJoin")[1].split("Exchange")[0]
+        assert "Bucketed: true" in stored and sorted(merged.groupBy("stored").count().collect()) == [(1, 490), (2, 20)]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_bucketed_files_do_not_grow_with_tasks(spark, scratch):
+    counts = []
+    for tasks in (2, 40):
+        name = f"gathered_{tasks}"
+        tables.create_bucketed_target(spark, name, f"{scratch}/{name}", columns=["id"])
+        tables.write_bucketed(spark.range(2000, numPartitions=tasks).select(F.col("id").cast("string")), name)
+        counts.append(len(spark.table(name).inputFiles()))
+        assert spark.table(name).distinct().count() == 2000
+    assert counts[0] == counts[1] <= 10
