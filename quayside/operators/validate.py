@@ -55,9 +55,9 @@ def split_by_width(df: DataFrame, measure: str = "bytes", widths=None):
     return accepted, rejected
 
 
-def reject_reason(malformed: Column, mmsi: Column, widths=None) -> Column:
+def reject_reason(malformed: Column, mmsi: Column, widths=None, measure: str = "bytes") -> Column:
     """The first reason a parsed line cannot be loaded, else NULL."""
-    too_wide = any_over_width(widths)
+    too_wide = any_over_width(widths, measure)
     return (F.when(malformed, "too_many_fields")
              .when(mmsi.isNull(), "missing_mmsi")
              .when(too_wide, "too_wide"))

@@ -11,6 +11,7 @@ from quayside.operators import dedup, files, profile, typed, vessels
 from quayside.operators.validate import over_width_fields, reject_reason
 from quayside.schema import FIELD_WIDTHS as _W
 from quayside.schema import STATIC_FIELDS
+from quayside.sinks.mysql_script import write_mysql_scripts
 from quayside.sources import delimited
 from quayside.sources.delimited import parsed_lines_sql as _parsed_sql
 from quayside.sources.tables import read_table
@@ -92,6 +93,21 @@ def quarantine_static_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def write_mysql_load_script(spark: SparkSession, folder: str) -> DataFrame:
+    """SQL scripts that load every acceptable line into MySQL, and the text of each row there.
+
+    Widths count in characters, as that database counts them. The other lines go
+    to a rejects table with their reason.
+    """
+    parsed = _parsed(spark, folder).withColumn(
+        "reason", reject_reason(F.col("malformed"), F.col("mmsi"), measure="chars"))
+    work = new_folder(spark, "mysql_script")
+    parsed.where("reason is not null").select(
+        "file_name", "line_no", F.col("_raw").alias("value"), "reason").write.parquet(work + "/rejects")
+    accepted = parsed.where("reason is null").select("file_name", "line_no", *STATIC_FIELDS)
+    return write_mysql_scripts(accepted, "ship_static", work)
+
+
 def load_reconciliation_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed file: lines read, loaded and rejected."""
     parsed = _parsed(spark, folder)
@@ -165,6 +181,13 @@ def resolve_vessel_identity(spark: SparkSession, folder: str) -> DataFrame:
     return vessels.resolve_identity(spark, _reports(spark, folder))
 
 
+def build_vessel_register(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per physical vessel, from stored and newly landed reports together."""
+    columns = ["mmsi", "receive_time", *vessels.OTHER_FIELDS]
+    stored = vessels.keyed_rows(read_table(spark, folder, "ship_static"))
+    return vessels.vessel_register(spark, stored.select(*columns).unionByName(_reports(spark, folder).select(*columns)))
+
+
 def approx_distinct_vessels_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct vessels per UTC day."""
     return vessels.approx_vessels_per_day(_reports(spark, folder))

@@ -1,11 +1,15 @@
 """Typed reports, repaired lines, arrivals, the indicator catalogue and loads from files."""
 
 import datetime as dt
+import itertools
+import random
+import re
 from pathlib import Path
 
 from quayside.operators import indicators, typed, vessels
 from quayside.plans.loads import load_report_files
-from quayside.schema import STATIC_FIELDS
+from quayside.plans import reports
+from quayside.schema import FIELD_WIDTHS, STATIC_FIELDS
 from quayside.sources.text import read_whole_files
 
 
@@ -89,3 +93,61 @@ def test_whole_files_stay_as_they_are(spark, scratch):
         Path(scratch, path).write_bytes(text.encode())
     for folder in (scratch, f"file://{scratch}/"):
         assert {r["path"]: r["text"] for r in read_whole_files(spark, folder).collect()} == texts
+
+
+def expected_register(rows):
+    """Vessels from (key, time, imo, name) rows, by merging sets of keys until none share an IMO number."""
+    groups = [{key} for key in {r[0] for r in rows}]
+    for imo in {r[2] for r in rows if r[2] and re.fullmatch(r"\d{7}", r[2])}:
+        keys = {r[0] for r in rows if r[2] == imo}
+        joined = [g for g in groups if g & keys]
+        groups = [g for g in groups if not g & keys] + [set().union(*joined)]
+    result = []
+    for group in groups:
+        own = [r for r in rows if r[0] in group]
+        times = [r[1] for r in own if r[1]]
+        last = lambda i: max(((r[1] or "", r[i]) for r in own if r[i]), default=("", None))[1]
+        result.append((min(group), len(group), last(0), len(own), min(times, default=None), max(times, default=None),
+                       last(2), last(3)))
+    return sorted(result)
+
+
+def test_register_follows_vessels_through_their_keys(spark):
+    draw = random.Random(4)
+    # Made-up reports of few keys and IMO numbers, so that chains of links arise.
+    rows = [(str(draw.randrange(100, 130)), draw.choice([None, f"2026-03-01 0{draw.randrange(5)}:00:00"]),
+             draw.choice([None, None, "12", f"{draw.randrange(9_000_000, 9_000_015)}"]), draw.choice([None, "A", "B", "C"]))
+            for _ in range(90)]
+    stored = spark.createDataFrame(rows, "mmsi string, receiveTime string, imo string, shipName string")
+    for f in STATIC_FIELDS:
+        if f not in stored.columns:
+            stored = stored.selectExpr("*", f"cast(null as string) as {f}")
+    found = vessels.vessel_register(spark, vessels.keyed_rows(stored)).selectExpr(
+        "identity", "n_keys", "mmsi", "n_reports", "cast(first_seen as string)", "cast(last_seen as string)", "imo", "shipName")
+    want = expected_register(rows)
+    assert sorted(tuple(r) for r in found.collect()) == want and max(r[1] for r in want) > 2
+
+
+def mysql_values(text):
+    """The values of a row as MySQL reads them: quoted text with backslash escapes, NULL or a number."""
+    meaning = {"0": "\0", "n": "\n", "r": "\r"}
+    for quoted, plain in re.findall(r"'((?:[^'\\]|\\.)*)'|([^,()]+)", text, re.S):
+        yield None if plain == "NULL" else plain or re.sub(r"\\(.)", lambda m: meaning.get(m[1], m[1]), quoted, flags=re.S)
+
+
+def test_mysql_scripts_hold_every_acceptable_row(spark, scratch, monkeypatch):
+    monkeypatch.setattr(reports, "new_folder", lambda spark, label: scratch + "/scripts")
+    names = ["O'B", "a\\", "\0x\r\ny", "''", "é" * FIELD_WIDTHS["shipName"], "(1,'2')", "日本;", "-- x"]
+    lines = landed(spark, *[line(mmsi="y 7", shipName=n) for n in names], line(shipName="no key"), "~" * 40,
+                   line(mmsi="1", shipName="é" * (FIELD_WIDTHS["shipName"] + 1)))
+    lines.write.parquet(scratch + "/in/static_lines.parquet")
+    rows = reports.write_mysql_load_script(spark, scratch + "/in").orderBy("line_no").collect()
+    values = [list(mysql_values(r["row_sql"])) for r in rows]
+    assert rows[0]["row_sql"].startswith("(0,'7',NULL,NULL,'O\\'B',NULL") and {len(v) for v in values} == {28}
+    assert [v[4] for v in values] == names and {v[0] for v in values} == {"0"}
+    read = lambda part: "".join(f.read_text() for f in Path(scratch, "scripts", part).glob("part-*"))
+    statements = re.findall(r"INSERT INTO `ship_static` VALUES\n(.*?\));\n", read("rows"), re.S)
+    assert sorted(itertools.chain.from_iterable(s.split(",\n") for s in statements)) == sorted(r["row_sql"] for r in rows)
+    assert read("create").count("VARCHAR") == 27 and read("create").endswith("utf8mb4;\n")
+    rejects = spark.read.parquet(scratch + "/scripts/rejects").collect()
+    assert sorted(r["reason"] for r in rejects) == ["missing_mmsi", "too_many_fields", "too_wide"]
