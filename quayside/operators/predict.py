@@ -12,6 +12,7 @@ from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, functions as F
 
 from quayside.functions.text import strip_first_marker
+from quayside.workspace import new_folder, store
 
 NUMERIC_INPUTS = ["shipLength", "shipBreadth", "draft", "dwt", "gt",
                   "toBow", "toStern", "toPort", "toStarboard", "messageType"]
@@ -30,13 +31,16 @@ def features(parsed: DataFrame) -> DataFrame:
                          F.trim(strip_first_marker(F.col("mmsi"))).alias("vessel"))
 
 
+INPUTS = ["f_" + c for c in [*NUMERIC_INPUTS, "deviceType"]]
+# Different training rows for each task.
+PART_ROWS = 20_000
+
+
 def _pipeline() -> Pipeline:
-    inputs = ["f_" + c for c in NUMERIC_INPUTS] + ["f_deviceType"]
-    indexer = StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="skip")
     return Pipeline(stages=[
-        indexer,
-        VectorAssembler(inputCols=inputs, outputCol="features"),
-        RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=20,
+        StringIndexer(inputCol="label_text", outputCol="label"),
+        VectorAssembler(inputCols=INPUTS, outputCol="features"),
+        RandomForestClassifier(labelCol="label", featuresCol="features", weightCol="weight", numTrees=20,
                                maxDepth=10, seed=7),
     ])
 
@@ -46,43 +50,38 @@ def held_out(vessel: F.Column, share: int = 5) -> F.Column:
     return F.pmod(F.xxhash64(F.coalesce(vessel, F.lit(""))), F.lit(share)) == 0
 
 
-def _with_label_names(model, predictions: DataFrame) -> DataFrame:
-    labels = model.stages[0].labelsArray[0]
-    return IndexToString(inputCol="prediction", outputCol="predicted", labels=labels) \
-        .transform(predictions)
+def labelled_groups(data: DataFrame) -> DataFrame:
+    """Labelled rows with equal inputs as one row with their number as ``weight``,
+    laid out by their contents alone, so that the same rows give the same forest on
+    any cluster."""
+    columns = ["label_text", *INPUTS]
+    groups = data.where("label_text is not null").groupBy(*columns).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    groups = store(groups, new_folder(data.sparkSession, "ship_types"))
+    parts = -(-groups.count() // PART_ROWS) or 1
+    return groups.repartition(parts, *columns).sortWithinPartitions(*columns)
 
 
-def evaluate(parsed: DataFrame) -> DataFrame:
-    """Held-out accuracy and the most-common-label baseline, one row."""
-    data = features(parsed).where(F.col("label_text").isNotNull())
-    test_mask = held_out(F.col("vessel"))
-    train, test = data.where(~test_mask), data.where(test_mask)
-    model = _pipeline().fit(_spread(train))
-    scored = _with_label_names(model, model.transform(test))
-    top = train.groupBy("label_text").count().orderBy(F.desc("count"), "label_text").first()[0]
-    return scored.agg(
-        F.avg((F.col("predicted") == F.col("label_text")).cast("double")).alias("accuracy"),
-        F.avg((F.col("label_text") == F.lit(top)).cast("double")).alias("baseline"),
-        F.count(F.lit(1)).alias("n_test"),
-        F.countDistinct("vessel").alias("n_test_vessels"))
-
+def predict_missing(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The predicted label of every row without one, and how good the model is.
 
-def _spread(df: DataFrame) -> DataFrame:
-    """Tree training passes over its input many times; give it at least one
-    partition per core so every pass runs on the whole cluster."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
-def predict_missing(parsed: DataFrame) -> DataFrame:
-    """Fit on every labelled row and label the rows without a label."""
+    The model learns from four fifths of the vessels. The second table has one row:
+    its ``accuracy`` on the labelled reports of the others, and the ``baseline``, the
+    share of these that have the label most common among the reports learned from.
+    """
     data = features(parsed)
-    model = _pipeline().fit(_spread(data.where(F.col("label_text").isNotNull())))
-    unlabelled = data.where(F.col("label_text").isNull())
-    # Only the feature and forest stages apply to rows without a label; the
-    # label indexer would drop them.
-    scored = unlabelled
-    for stage in model.stages[1:]:
-        scored = stage.transform(scored)
-    scored = _with_label_names(model, scored)
-    return scored.select("file_name", "line_no", "predicted")
+    known, test = data.where("label_text is not null"), held_out(F.col("vessel"))
+    train = labelled_groups(known.where(~test))
+    model = _pipeline().fit(train)
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        # The first stage numbers known labels; rows to predict have none.
+        for stage in model.stages[1:]:
+            rows = stage.transform(rows)
+        return IndexToString(inputCol="prediction", outputCol="predicted", labels=model.stages[0].labelsArray[0]).transform(rows)
+
+    top = train.groupBy("label_text").agg(F.sum("weight").alias("n")).orderBy(F.desc("n"), "label_text").first()[0]
+    quality = labelled(known.where(test)).agg(
+        F.avg((F.col("predicted") == F.col("label_text")).cast("double")).alias("accuracy"),
+        F.avg((F.col("label_text") == top).cast("double")).alias("baseline"),
+        F.count(F.lit(1)).alias("n_test"), F.countDistinct("vessel").alias("n_test_vessels"))
+    return labelled(data.where("label_text is null")).select("file_name", "line_no", "predicted"), quality

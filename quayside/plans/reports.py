@@ -15,7 +15,7 @@ from quayside.sinks.mysql_script import write_mysql_scripts
 from quayside.sources import delimited
 from quayside.sources.delimited import parsed_lines_sql as _parsed_sql
 from quayside.sources.tables import read_table
-from quayside.workspace import new_folder
+from quayside.workspace import new_folder, store
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,16 +216,22 @@ def late_reports_per_file(spark: SparkSession, folder: str, late_hours: int = 6)
 
 
 def predict_missing_ship_type(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted English ship type label for reports without one."""
+    """Predicted English ship type label for reports without one.
+
+    The model's accuracy on vessels held out from training, and that of always
+    taking the most common label, are stored beside the predictions.
+    """
     from quayside.operators.predict import predict_missing
-    return predict_missing(delimited.scan_static_records(_lines(spark, folder)))
+    predicted, quality = predict_missing(delimited.scan_static_records(_lines(spark, folder)))
+    path = new_folder(spark, "ship_type_labels")
+    quality.write.parquet(path + "/quality")
+    return store(predicted, path + "/predicted")
 
 
 def ship_type_model_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out accuracy of the ship type model against its baseline."""
-    from quayside.operators.predict import evaluate
-    return evaluate(delimited.scan_static_records(_lines(spark, folder)))
-
+    from quayside.operators.predict import predict_missing
+    return predict_missing(delimited.scan_static_records(_lines(spark, folder)))[1]
 
 
 def recover_split_lines(spark: SparkSession, folder: str) -> DataFrame:
