@@ -13,17 +13,29 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, functions as F
 
 SPACE = "▁"
 # New words are indexed together up to about this many characters.
-INDEX_CHARACTERS = 1_000_000
+INDEX_CHARACTERS = 300_000
 MEMO = 300_000
+DECODED_IDS = 1 << 18
 # Marks in the lattice: nothing ends here yet; a character that no piece covers.
 OPEN, RAW = -2, -1
 
 
+def joined_characters(pieces) -> list[set[str]]:
+    """Groups of characters that stand side by side in some piece, directly or through others."""
+    group = {}
+    for piece in pieces:
+        chars = piece.lstrip(SPACE)
+        joined = set().union(chars, *(group.get(c, ()) for c in chars))
+        group.update(dict.fromkeys(joined, joined))
+    return list({id(g): g for g in group.values()}.values())
+
+
 class PieceCodec:
     """Encoder and decoder for a pair-merging (BPE) model with byte fallback."""
 
@@ -41,12 +53,18 @@ class PieceCodec:
         self.ends = np.char.add(self.names, chr(0x10FFFF))
         self.name_ids = np.array([self.id_of[p] for p in self.names])
         self.lengths = np.char.str_len(self.names)
-        # A piece never goes on past a space mark, so words can be encoded alone.
-        self.word = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        # No piece holds characters of two groups, or goes on past a space mark, so
+        # runs of one group can be encoded alone. Any other character is a run itself.
+        runs = [f"[{re.escape(''.join(sorted(g)))}]+" for g in joined_characters(self.id_of) if len(g) > 1]
+        self.word = re.compile(f"{SPACE}*(?:{'|'.join([*runs, f'[^{SPACE}]'])})|{SPACE}+")
+        # Words met of late, and those met before them.
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.beside: dict[int, bool] = {}
-        self.text_of = [bytes([self.byte_of[i]]) if i in self.byte_of else p.replace(SPACE, " ").encode()
-                        for i, p in enumerate(self.pieces)]
+        texts = [bytes([self.byte_of[i]]) if i in self.byte_of else p.replace(SPACE, " ").encode()
+                 for i, p in enumerate(self.pieces)]
+        self.text, self.text_sizes = np.frombuffer(b"".join(texts), np.uint8), np.array(list(map(len, texts)))
+        self.text_starts = np.cumsum(self.text_sizes) - self.text_sizes
 
     def _merged(self, text: str) -> list[str]:
         """Best pair first, the leftmost on a tie."""
@@ -136,11 +154,14 @@ class PieceCodec:
         """The ids of each text; a null or empty one has none."""
         split = [self.word.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.words) > MEMO:
-            self.words.clear()
+            self.older, self.words = self.words, {}
         if len(self.beside) > MEMO:
             self.beside.clear()
         group, size = [], 0
         for word in set().union(*split).difference(self.words):
+            if word in self.older:
+                self.words[word] = self.older[word]
+                continue
             group.append(word)
             size += len(word)
             if size > INDEX_CHARACTERS:
@@ -150,9 +171,18 @@ class PieceCodec:
             self._relax(group)
         return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32) for words in split]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of the ids; bytes that are no UTF-8 become replacement characters."""
-        return b"".join(map(self.text_of.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
+    def decode(self, ids: np.ndarray, cuts: np.ndarray) -> list[str]:
+        """The texts of the ids between each of the ``cuts`` and the next; bytes that
+        are no UTF-8 become replacement characters."""
+        data, ends = [], [np.zeros(1, np.int64)]
+        for lo in range(0, len(ids), DECODED_IDS):
+            part = ids[lo:lo + DECODED_IDS]
+            sizes = self.text_sizes[part]
+            until = np.cumsum(sizes)
+            data.append(self.text[np.arange(until[-1]) + np.repeat(self.text_starts[part] - until + sizes, sizes)].tobytes())
+            ends.append(until + ends[-1][-1])
+        text, bounds = b"".join(data), np.concatenate(ends)[cuts].tolist()
+        return [text[a:b].decode(errors="replace").removeprefix(" ") for a, b in itertools.pairwise(bounds)]
 
 
 @functools.cache
@@ -195,8 +225,10 @@ def with_decoded_text(encoded: DataFrame, model_path: str, id_column: str = "doc
         for batch in batches:
             for lo in range(0, batch.num_rows, 500):
                 part = batch.slice(lo, 500)
-                texts = [None if ids is None else codec.decode(ids) for ids in part.column("pieces").to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
+                ids = part.column("pieces")
+                cuts = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()])
+                texts = pa.array(codec.decode(ids.flatten().to_numpy(), cuts), pa.string())
+                yield pa.RecordBatch.from_arrays([*part.columns, pc.if_else(ids.is_valid(), texts, None)],
                                                  ["id", "pieces", "text"])
     kind = encoded.schema[id_column].dataType.simpleString()
     return (encoded.select(F.col(id_column).alias("id"), F.col(pieces_column).alias("pieces"))

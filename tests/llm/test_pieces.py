@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from quayside.llm import pieces
@@ -24,3 +25,17 @@ def test_round_trip(model_path, odd_documents):
     assert sorted((str(r["doc_id"]), r["text"]) for r in decoded) == sorted(
         (str(r["doc_id"]), r["text"] or "") for r in odd_documents.collect())
     assert pieces.with_decoded_text(pieces.encode_pieces(odd_documents.limit(0), model_path), model_path).count() == 0
+
+
+def test_decoding_in_parts(spark, model_path, monkeypatch):
+    monkeypatch.setattr(pieces, "DECODED_IDS", 3)
+    codec, texts = pieces.PieceCodec(model_path), ["one two", "", "日本\n x", "é" * 9]
+    ids = codec.encode(texts)
+    assert codec.decode(np.concatenate(ids), np.cumsum([0, *map(len, ids)])) == texts
+    nulls = spark.createDataFrame([(1, None), (2, []), (3, ids[0].tolist())], "doc_id long, pieces array<int>")
+    assert [r["text"] for r in pieces.with_decoded_text(nulls, model_path).orderBy("doc_id").collect()] == [None, "", "one two"]
+
+
+def test_runs_of_joined_characters():
+    groups = pieces.joined_characters(["▁ab", "bc", "x", "▁▁", "!?", "c"])
+    assert sorted("".join(sorted(g)) for g in groups) == ["!?", "abc", "x"]
