@@ -7,7 +7,7 @@ returns a DataFrame; nothing is collected to the driver.
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quayside.functions import text as textfn
-from quayside.operators import dedup, files, profile, typed, vessels
+from quayside.operators import dedup, files, profile, typed, vessels, voyages
 from quayside.operators.validate import over_width_fields, reject_reason
 from quayside.schema import FIELD_WIDTHS as _W
 from quayside.schema import STATIC_FIELDS
@@ -188,6 +188,11 @@ def build_vessel_register(spark: SparkSession, folder: str) -> DataFrame:
     return vessels.vessel_register(spark, stored.select(*columns).unionByName(_reports(spark, folder).select(*columns)))
 
 
+def build_voyage_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vessel's voyages: from where, to where, when and how deep in the water."""
+    return voyages.voyages(spark, _reports(spark, folder))
+
+
 def approx_distinct_vessels_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct vessels per UTC day."""
     return vessels.approx_vessels_per_day(_reports(spark, folder))

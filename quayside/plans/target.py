@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from quayside.functions.keys import random_key
 from quayside.functions.times import utc_text_to_local_text
 from quayside.operators.dedup import keep_last_by_key as _keep_last
+from quayside.operators.repair import fill_details, merge_copies
 from quayside.operators.upsert import preview_upsert, upsert
 from quayside.operators.validate import drop_null_required as _drop_null
 from quayside.schema import STATIC_FIELDS, TARGET_COLUMNS
@@ -64,6 +65,25 @@ def preview_resend_merge(spark: SparkSession, folder: str) -> DataFrame:
     return preview_upsert(stored, read_table(spark, folder, "static_resends"), "id", "seq")
 
 
+def repair_double_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the copies of a load that ran twice and publish the result as a new version.
+
+    The ids that went are kept in a table with those that took their place, since
+    re-sent rows still use them.
+    """
+    work = new_folder(spark, "repaired")
+    merged, replaced = merge_copies(read_table(spark, folder, "ship_static").select(*TARGET_COLUMNS), work)
+    replaced.write.parquet(work + "/replaced")
+    table = VersionedTable(spark, work + "/versions")
+    table.publish(merged)
+    return table.read()
+
+
+def fill_missing_vessel_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored rows with vessel details filled from other reports of the vessel."""
+    return fill_details(read_table(spark, folder, "ship_static").select(*TARGET_COLUMNS))
+
+
 # Reference SQL (DuckDB dialect over the landed tables) stating what the
 # jobs above return; tests compare the Spark results with it.
 _FIELDS = ", ".join(f'"{f}"' for f in STATIC_FIELDS)
