@@ -28,7 +28,6 @@ MAX_LEAD = 1.2
 MIN_MARGIN = 0.005
 # What a dictionary does for other languages is measured on about this many of their blocks.
 FOREIGN_BLOCKS = 120
-LETTER = re.compile(r"[^\W\d_]")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -121,7 +120,7 @@ def language_of(text: Column, dictionaries: dict[str, bytes]) -> Column:
         for texts in batches:
             out = []
             for t in texts:
-                if not languages or not t or not LETTER.search(t):
+                if not languages or not t or not any(map(str.isalpha, t)):
                     out.append((UNDETERMINED, 0.0, True))
                     continue
                 data = _plain(t)

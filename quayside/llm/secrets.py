@@ -30,7 +30,8 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
-TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)")
+# An opening brace, encoded together with the quote or white space after it, gives these two letters.
+TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(e[wy][A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)")
 # Key bodies are often wrapped into lines, so single line ends may stand inside a run.
 # A run can also hold what stands on the lines before or after a key.
 BASE64_RUN = re.compile(r"[A-Za-z0-9+/]{20,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
@@ -119,7 +120,11 @@ def _possible_ends(body: str, at: int) -> list[int]:
     elif head.startswith(OPENSSH_MARK):
         sizes, others = [_openssh_end(_decoded(body[at:]))], [len(body)]
     elif head[4:].startswith(SSH_TYPES):
-        sizes = list(_field_ends(_decoded(body[at:])))[:0:-1]
+        data = _decoded(body[at:])
+        sizes = list(_field_ends(data))
+        # Another key may follow on the next line.
+        last = next((i for i, end in enumerate(sizes) if data[end + 4:end + 12].startswith(SSH_TYPES)), len(sizes))
+        sizes = sizes[last:0:-1]
     return [at - (-4 * size // 3) for size in sizes] + others
 
 
