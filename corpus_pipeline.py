@@ -12,7 +12,9 @@ from quayside.workspace import new_folder, store
 
 
 def _with_length(docs: DataFrame) -> DataFrame:
-    """Documents with ``n_chars`` as their changed text has it."""
+    """Documents with ``n_chars``, if they have it, as their changed text has it."""
+    if "n_chars" not in docs.columns:
+        return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
