@@ -21,7 +21,7 @@ from quayside.workspace import new_folder, store
 SEPARATOR_ID = 1
 ENCODED = "id string, partition int, start long, tokens long, ids binary"
 PIECE = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 250_000
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -54,7 +54,9 @@ class TextEncoder:
         self.encode_word = tiktoken.Encoding(
             "words", pat_str=self.WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        # Words met of late, and those met before them.
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.gaps = re.compile(r"\s{2}")
 
     def _bytes(self, ids: list[int]) -> bytes:
@@ -65,14 +67,14 @@ class TextEncoder:
         if self.gaps.search(text) or any(s in text for s in self.special):
             return self._bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
         first, *rest = text.split(" ")
+        if len(self.words) > MEMO_WORDS:
+            self.older, self.words = self.words, {}
         known = self.words
-        if len(known) > MEMO_WORDS:
-            known.clear()
         try:
             return self._bytes(self.encode_word(first)) + b"".join(map(known.__getitem__, rest))
         except KeyError:
             for word in set(rest).difference(known):
-                known[word] = self._bytes(self.encode_word(" " + word))
+                known[word] = self.older.get(word) or self._bytes(self.encode_word(" " + word))
             return self._bytes(self.encode_word(first)) + b"".join(map(known.__getitem__, rest))
 
 
