@@ -1,18 +1,15 @@
 """Remove repeated byte strings, across word and line borders.
 
-Only suffixes that could tie with one from another document are looked at. A
-sample of positions covers all pairs: in two equal strings of the threshold
-length, some sampled position has the same place in both. Names of the sampled
-strings, found once, settle long ties: where all suffixes round a sampled
-position agree, they are resolved together. The few that remain are dealt into
-buckets by their content, and each bucket is settled on its own.
+The seed-and-extend search of :mod:`quayside.llm.repeats`, over bytes instead of
+words. No suffixes are sorted: equal strings meet by the hashes of a sample of
+their positions, and what the sample leaves open is compared string by string.
 """
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.llm.repeats import Search, kept_tokens, repeated_runs, versioned_texts
+from quayside.llm.repeats import Search, kept_tokens, repeated_runs, row_runs, versioned_texts
 
 # A random 64-bit number for each byte value.
 BYTE_HASHES = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
@@ -32,7 +29,7 @@ def _without_bytes(batches, length: int):
             part = batch.slice(lo, 500)
             total, removed, spans, kept = [], [], [], []
             for text, runs in zip(part.column("text").cast(pa.binary()).to_pylist(),
-                                  part.column("runs").to_pylist()):
+                                  row_runs(part.column("runs"))):
                 text, cut = text or b"", []
                 total.append(len(text))
                 if runs:

@@ -12,6 +12,7 @@ The search works on sequences of 64-bit token hashes, so it serves words here
 and bytes in :mod:`quayside.llm.byte_repeats`.
 """
 
+import itertools
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -81,16 +82,35 @@ def _chosen(seeds: np.ndarray, reach: int) -> np.ndarray:
     return (best & PLACE).astype(np.int64)
 
 
-def _text_seeds(tokens: np.ndarray, search: Search):
-    """For each seed of a text: its hash, the hash of its extended run, and the
-    first of the windows that chose it with their number."""
+def _parts(tokens: np.ndarray, search: Search):
+    """For each part of a text: its place, its tokens, its seeds' hashes, and the
+    first of the windows that chose each seed with their number."""
     for lo in range(0, len(tokens) - search.length + 1, PART):
         part = tokens[lo:lo + PART + search.length - 1]
         seeds = window_hashes(part, search.seed)
         chosen = _chosen(seeds, search.length - search.seed + 1)
         first = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1]]))
-        runs = np.add.reduceat(window_hashes(part, search.length), first)
-        yield seeds[chosen[first]], runs, first + lo, np.diff(first, append=len(chosen))
+        yield lo, part, seeds[chosen[first]], first, np.diff(first, append=len(chosen))
+
+
+def _text_seeds(tokens: np.ndarray, search: Search):
+    """For each seed of a text: its hash, the hash of its extended run, and the
+    first of the windows that chose it with their number."""
+    for lo, part, seeds, first, count in _parts(tokens, search):
+        yield seeds, np.add.reduceat(window_hashes(part, search.length), first), first + lo, count
+
+
+def _seed_holders(batches, search: Search):
+    """The hash of every seed beside the id of its text."""
+    for batch in batches:
+        for lo in range(0, batch.num_rows, 500):
+            part = batch.slice(lo, 500)
+            found = [[seeds for _, _, seeds, _, _ in _parts(search.tokens(text), search)]
+                     for text in part.column("text").cast(pa.binary()).to_pylist()]
+            row = np.repeat(np.arange(len(found)), [sum(map(len, seeds)) for seeds in found])
+            seeds = np.concatenate([np.zeros(0, np.uint64), *itertools.chain(*found)])
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id").take(pa.array(row)), pa.array(seeds.view(np.int64))], ["id", "seed"])
 
 
 def _shared_filter(shared: DataFrame) -> np.ndarray:
@@ -134,9 +154,9 @@ def _single_windows(batches, search: Search):
             part = batch.slice(lo, 200)
             rows, starts, hashes = [], [], []
             for i, (text, runs) in enumerate(zip(part.column("text").cast(pa.binary()).to_pylist(),
-                                                 part.column("runs").to_pylist())):
+                                                 row_runs(part.column("runs")))):
                 windows = window_hashes(search.tokens(text), search.length)
-                at = np.unique(np.concatenate([np.arange(r["first"], r["first"] + r["count"]) for r in runs]))
+                at = np.flatnonzero(~kept_tokens(len(windows), runs, 1))
                 rows.append(np.full(len(at), i))
                 starts.append(at)
                 hashes.append(windows[at].view(np.int64))
@@ -147,13 +167,17 @@ def _single_windows(batches, search: Search):
                 ["id", "version", "first", "window"])
 
 
-def kept_tokens(size: int, runs: list[dict] | None, length: int) -> np.ndarray:
+def row_runs(runs: pa.ListArray) -> list[tuple[np.ndarray, np.ndarray] | None]:
+    """The first windows and the counts of each row's runs, None for a row without runs."""
+    first, count = (runs.values.field(c).to_numpy() for c in ("first", "count"))
+    return [(first[a:b], count[a:b]) if a < b else None for a, b in itertools.pairwise(runs.offsets.to_pylist())]
+
+
+def kept_tokens(size: int, runs: tuple[np.ndarray, np.ndarray], length: int) -> np.ndarray:
     """Which of a text's tokens lie under none of its repeated windows."""
-    edges = np.zeros(size + 1, np.int64)
-    for r in runs or ():
-        edges[r["first"]] += 1
-        edges[r["first"] + r["count"] + length - 1] -= 1
-    return np.cumsum(edges[:-1]) == 0
+    first, count = runs
+    edges = np.bincount(first, minlength=size + 1) - np.bincount(first + count + length - 1, minlength=size + 1)
+    return np.cumsum(edges[:size]) == 0
 
 
 def versioned_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -170,9 +194,10 @@ def repeated_runs(spark: SparkSession, texts: DataFrame, search: Search, store_s
     work = new_folder(spark, "repeats")
     columns = f"{key}, seed long, run long, first long, count long"
     named = texts.where("id is not null")
-    seeds = named.mapInArrow(lambda b: _seeds(b, search), columns)
     if store_seeds:
-        seeds = store(seeds, work + "/seeds")
+        seeds = store(named.mapInArrow(lambda b: _seeds(b, search), columns), work + "/seeds")
+    else:
+        seeds = named.mapInArrow(lambda b: _seed_holders(b, search), key.replace("version int", "seed long"))
 
     # Seeds in one document only cannot be part of a repeat.
     shared = store(seeds.groupBy("seed").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
@@ -224,7 +249,7 @@ def _without_words(batches, length: int):
             part = batch.slice(lo, 500)
             total, removed, kept = [], [], []
             for text, runs in zip(part.column("text").cast(pa.binary()).to_pylist(),
-                                  part.column("runs").to_pylist()):
+                                  row_runs(part.column("runs"))):
                 words = text.split() if text else []
                 total.append(len(words))
                 if runs:
@@ -256,7 +281,7 @@ def remove_repeated_words(spark: SparkSession, docs: DataFrame, length: int = 50
             .withColumnRenamed("id", id_column))
 
 
-def _without_runs(text: bytes, runs: list[dict], length: int) -> bytes:
+def _without_runs(text: bytes, runs: tuple[np.ndarray, np.ndarray], length: int) -> bytes:
     """The text without its repeated words and the white space between them.
     Nothing is left if every word goes."""
     words = [m.span() for m in WORD.finditer(text)]
@@ -281,7 +306,7 @@ def cut_repeated_words(spark: SparkSession, docs: DataFrame, length: int = 50, i
 
     def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
         left = [_without_runs(text, found, length) if found else text
-                for text, found in zip(texts.cast(pa.binary()).to_pylist(), runs.to_pylist())]
+                for text, found in zip(texts.cast(pa.binary()).to_pylist(), row_runs(runs))]
         return pa.array(left, pa.binary()).cast(pa.string())
 
     # The row travels as one column, so that no name in it can clash.
