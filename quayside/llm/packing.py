@@ -96,21 +96,22 @@ def _encoded(batches, path: str):
 
 def _cut(batches, first: dict[int, int], length: int):
     """Each document's pieces; one that crosses a boundary has one for each sequence."""
+    types = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
     for batch in batches:
-        ids = batch.column("ids").to_pylist()
-        parts, starts, sizes = (batch.column(c).to_pylist() for c in ("partition", "start", "tokens"))
-        rows = []
-        for i, (data, part, start, size) in enumerate(zip(ids, parts, starts, sizes)):
-            place, width = first[part] + start, len(data) // size
-            wide = np.frombuffer(data, f"<u{width}").astype("<u4")
-            cuts = [0, *range(length - place % length, size, length), size]
-            for a, b in itertools.pairwise(cuts):
-                rows.append((i, a, b - a, wide[a:b].tobytes(), size, *divmod(place + a, length)))
-        row, *columns = zip(*rows) if rows else [()] * 7
-        types = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id").take(pa.array(row, pa.int64())), *map(pa.array, columns, types)],
-            ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
+        for lo in range(0, batch.num_rows, 256):
+            docs = batch.slice(lo, 256)
+            rows = []
+            for i, (data, part, start, size) in enumerate(zip(*(
+                    docs.column(c).to_pylist() for c in ("ids", "partition", "start", "tokens")))):
+                place, width = first[part] + start, len(data) // size
+                wide = np.frombuffer(data, f"<u{width}").astype("<u4")
+                cuts = [0, *range(length - place % length, size, length), size]
+                for a, b in itertools.pairwise(cuts):
+                    rows.append((i, a, b - a, wide[a:b].tobytes(), size, *divmod(place + a, length)))
+            row, *columns = zip(*rows)
+            yield pa.RecordBatch.from_arrays(
+                [docs.column("id").take(pa.array(row, pa.int64())), *map(pa.array, columns, types)],
+                ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str, length: int = 2048,
