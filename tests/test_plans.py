@@ -1,11 +1,17 @@
 """Physical plan properties the jobs rely on at scale."""
 
+import contextlib
+import io
+import re
+
 from pyspark.sql import functions as F
 
 from quayside.operators.upsert import upsert
-from quayside.plans import reports, text_lines
+from quayside.plans import loads, reports, text_lines
 from quayside.sinks import tables
+from quayside.sinks.changes import ChangeTable
 from quayside.sinks.versioned import VersionedTable
+from quayside.sources.tables import read_table
 
 
 def plan(df):
@@ -75,3 +81,16 @@ def test_bucketed_files_do_not_grow_with_tasks(spark, scratch):
         counts.append(len(spark.table(name).inputFiles()))
         assert spark.table(name).distinct().count() == 2000
     assert counts[0] == counts[1] <= 10
+
+
+def explained(df):
+    with contextlib.redirect_stdout(io.StringIO()) as out:
+        df.explain("formatted")
+    return out.getvalue()
+
+
+def test_position_load_shuffles_each_line_once(spark, data_root, scratch, monkeypatch):
+    added = []
+    monkeypatch.setattr(ChangeTable, "add", lambda self, rows, source: added.append(self.reduce(rows)))
+    loads.load_deterministic_key(spark, read_table(spark, f"{data_root}/sf0.001", "static_lines"), scratch + "/t", scratch + "/r")
+    assert re.findall(r"\) Exchange\nInput \[(\d+)\]", explained(added[0])) == ["2"]
