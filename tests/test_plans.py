@@ -6,12 +6,14 @@ import re
 
 from pyspark.sql import functions as F
 
+from quayside.operators import vessels
 from quayside.operators.upsert import upsert
 from quayside.plans import loads, reports, text_lines
 from quayside.sinks import tables
 from quayside.sinks.changes import ChangeTable
 from quayside.sinks.versioned import VersionedTable
 from quayside.sources.tables import read_table
+from quayside.streaming import jobs
 
 
 def plan(df):
@@ -94,3 +96,13 @@ def test_position_load_shuffles_each_line_once(spark, data_root, scratch, monkey
     monkeypatch.setattr(ChangeTable, "add", lambda self, rows, source: added.append(self.reduce(rows)))
     loads.load_deterministic_key(spark, read_table(spark, f"{data_root}/sf0.001", "static_lines"), scratch + "/t", scratch + "/r")
     assert re.findall(r"\) Exchange\nInput \[(\d+)\]", explained(added[0])) == ["2"]
+
+
+def test_latest_report_stream_sorts_lines_not_fields(spark, data_root, monkeypatch):
+    prepared = []
+    monkeypatch.setattr(jobs, "_start_changes", lambda rows, table, prepare, checkpoint: prepared.append(prepare(rows)))
+    lines = read_table(spark, f"{data_root}/sf0.001", "static_lines")
+    jobs.start_latest_per_vessel(lines, "unused", "unused")
+    first_sort = re.search(r"\) Sort(?: \[codegen id : \d+\])?\nInput \[(\d+)\]", explained(prepared[0]))
+    assert int(first_sort[1]) <= 6
+    assert prepared[0].count() == vessels.keyed_reports(lines).select("mmsi").distinct().count()
