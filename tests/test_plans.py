@@ -3,6 +3,7 @@
 import contextlib
 import io
 import re
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from quayside.sinks import tables
 from quayside.sinks.changes import ChangeTable
 from quayside.sinks.versioned import VersionedTable
 from quayside.sources.tables import read_table
+from quayside.sources.text import read_whole_files
 from quayside.streaming import jobs
 
 
@@ -106,3 +108,11 @@ def test_latest_report_stream_sorts_lines_not_fields(spark, data_root, monkeypat
     first_sort = re.search(r"\) Sort(?: \[codegen id : \d+\])?\nInput \[(\d+)\]", explained(prepared[0]))
     assert int(first_sort[1]) <= 6
     assert prepared[0].count() == vessels.keyed_reports(lines).select("mmsi").distinct().count()
+
+
+def test_whole_files_are_read_by_several_tasks(spark, scratch):
+    for i in range(40):
+        Path(scratch, f"{i}.sql").write_text("SELECT 1" * (i > 0))
+    files = read_whole_files(spark, scratch)
+    assert files.count() == 40
+    assert files.where("text > ''").select(F.spark_partition_id()).distinct().count() > 1
