@@ -39,12 +39,17 @@ def typed_reports(lines: DataFrame) -> DataFrame:
     ``bad_fields``; an empty one is only NULL. No row is lost to a bad value.
     """
     rows = scan_static_records(lines).withColumn("mmsi", strip_first_marker(F.col("mmsi")))
-    text = {f: F.nullif(F.trim(F.col(f)), F.lit("")) for f in CONVERSIONS}
-    fields = [CONVERSIONS[f](text[f]).alias(f) if f in text else F.col(f) for f in STATIC_FIELDS]
+    # Texts and their values come from one-element explodes, which compute each once, however often it is used.
+    texts = [F.nullif(F.trim(F.col(f)), F.lit("")).alias(f) for f in CONVERSIONS]
+    rows = rows.withColumn("_text", F.explode(F.array(F.struct(*texts))))
+    values = [convert(F.col("_text").getField(f)).alias(f) for f, convert in CONVERSIONS.items()]
+    rows = rows.withColumn("_value", F.explode(F.array(F.struct(*values))))
+    text, value = ({f: F.col(c).getField(f) for f in CONVERSIONS} for c in ("_text", "_value"))
+    fields = [value.get(f, F.col(f)).alias(f) for f in STATIC_FIELDS]
     none = F.array().cast("array<string>")
-    bad = F.concat(*[F.when(text[f].isNotNull() & CONVERSIONS[f](text[f]).isNull(), F.array(F.lit(f))).otherwise(none)
+    bad = F.concat(*[F.when(text[f].isNotNull() & value[f].isNull(), F.array(F.lit(f))).otherwise(none)
                      for f in STATIC_FIELDS if f in text])
-    return rows.select("file_name", "line_no", utc_date(any_time(text["receiveTime"])).alias("receive_day"),
+    return rows.select("file_name", "line_no", utc_date(value["receiveTime"]).alias("receive_day"),
                        *fields, bad.alias("bad_fields"))
 
 

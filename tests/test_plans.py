@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from quayside.operators import vessels
+from quayside.operators import typed, vessels
 from quayside.operators.upsert import upsert
 from quayside.plans import loads, reports, text_lines
 from quayside.sinks import tables
@@ -87,9 +87,9 @@ def test_bucketed_files_do_not_grow_with_tasks(spark, scratch):
     assert counts[0] == counts[1] <= 10
 
 
-def explained(df):
+def explained(df, mode="formatted"):
     with contextlib.redirect_stdout(io.StringIO()) as out:
-        df.explain("formatted")
+        df.explain(mode)
     return out.getvalue()
 
 
@@ -110,6 +110,11 @@ def test_latest_report_stream_sorts_lines_not_fields(spark, data_root, monkeypat
     assert prepared[0].count() == vessels.keyed_reports(lines).select("mmsi").distinct().count()
 
 
+def test_typed_reports_convert_each_value_once(spark, data_root):
+    rows = typed.typed_reports(read_table(spark, f"{data_root}/sf0.001", "static_lines"))
+    assert explained(rows.select("receive_day", "receiveTime", "bad_fields"), "simple").count("gettimestamp(") == 1
+
+
 def test_whole_files_are_read_by_several_tasks(spark, scratch):
     for i in range(40):
         Path(scratch, f"{i}.sql").write_text("SELECT 1" * (i > 0))
