@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from quayside.operators import typed, vessels
 from quayside.operators.upsert import upsert
 from quayside.plans import loads, reports, text_lines
+from quayside.schema import LANDED_LINES_SCHEMA
 from quayside.sinks import tables
 from quayside.sinks.changes import ChangeTable
 from quayside.sinks.versioned import VersionedTable
 from quayside.sources.tables import read_table
 from quayside.sources.text import read_whole_files
 from quayside.streaming import jobs
+from quayside.streaming.sources import landed_files
 
 
 def plan(df):
@@ -115,6 +117,13 @@ def test_typed_reports_convert_each_value_once(spark, data_root):
     assert explained(rows.select("receive_day", "receiveTime", "bad_fields"), "simple").count("gettimestamp(") == 1
 
 
+def test_watermark_stream_splits_each_line_once(spark, scratch, monkeypatch):
+    started = []
+    monkeypatch.setattr(jobs, "_file_sink", lambda df, path, checkpoint: started.append(df))
+    jobs.start_dedup_within_watermark(landed_files(spark, scratch, LANDED_LINES_SCHEMA), "unused", "unused")
+    assert explained(started[0], "simple").count("split(") == 1
+
+
 def test_whole_files_are_read_by_several_tasks(spark, scratch):
     for i in range(40):
         Path(scratch, f"{i}.sql").write_text("SELECT 1" * (i > 0))
