@@ -21,7 +21,10 @@ from quayside.workspace import new_folder, store
 SEPARATOR_ID = 1
 ENCODED = "id string, partition int, start long, tokens long, ids binary"
 PIECE = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-MEMO_WORDS = 250_000
+# A worker remembers up to twice as many words, at about 200 bytes each.
+MEMO_WORDS = 60_000
+# Documents reach a worker in batches of about this size, however long they are.
+BATCH_BYTES = 4 << 20
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -70,12 +73,9 @@ class TextEncoder:
         if len(self.words) > MEMO_WORDS:
             self.older, self.words = self.words, {}
         known = self.words
-        try:
-            return self._bytes(self.encode_word(first)) + b"".join(map(known.__getitem__, rest))
-        except KeyError:
-            for word in set(rest).difference(known):
-                known[word] = self.older.get(word) or self._bytes(self.encode_word(" " + word))
-            return self._bytes(self.encode_word(first)) + b"".join(map(known.__getitem__, rest))
+        for word in set(rest).difference(known):
+            known[word] = self.older.get(word) or self._bytes(self.encode_word(" " + word))
+        return self._bytes(self.encode_word(first)) + b"".join(map(known.__getitem__, rest))
 
 
 def _encoded(batches, path: str):
@@ -128,7 +128,7 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str, le
     kind = docs.schema[id_column].dataType.simpleString()
     work = new_folder(spark, "packing")
     stored = store(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(
-        lambda batches: _encoded(batches, tokenizer_path), ENCODED.replace("id string", f"id {kind}")), work)
+        lambda batches: _encoded(batches, tokenizer_path), ENCODED.replace("id string", f"id {kind}")), work, BATCH_BYTES)
     # One row per partition of the first pass.
     totals = sorted(stored.groupBy("partition").agg(F.sum("tokens")).collect())
     sums = itertools.accumulate((n for _, n in totals), initial=0)
